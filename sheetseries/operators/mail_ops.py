@@ -104,42 +104,48 @@ def subject_tokens(hint: Column, client: Column, region: Column) -> Column:
     return toks
 
 
-def match_reports(mails: DataFrame, subscriptions: DataFrame, now: dt.datetime) -> DataFrame:
+def match_reports(
+    mails: DataFrame, subscriptions: DataFrame, now: dt.datetime | None, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Every (subscription, mail) pair selected by sender, time window and subject tokens.
 
-    ``subscriptions`` has client, region, subject_hint, hours and sender.  The
-    join is an equi-join on the normalized sender (the subscription side is
-    small and planned as a broadcast at run time); window and tokens are
-    residual conditions.  One mail may match several subscriptions.
+    ``subscriptions`` has client, region, subject_hint, hours and sender, and
+    optionally its own clock in ``now`` (which then overrides the argument);
+    NULL hours mean no time window.  The join is an equi-join on the
+    normalized sender (the subscription side is small and is planned as a
+    broadcast at run time); window and tokens are residual conditions.  One mail
+    may match several subscriptions.  Columns named in ``carry`` are kept from
+    the subscription side.
     """
-    subs = (
-        subscriptions.where(~is_blank("sender"))
-        .select(
-            F.col("client").alias("s_client"),
-            F.col("region").alias("s_region"),
-            normalized_sender("sender").alias("s_sender"),
-            (F.lit(now) - F.make_dt_interval(F.lit(0), F.col("hours"))).alias("s_since"),
-            subject_tokens(F.col("subject_hint"), F.col("client"), F.col("region")).alias("s_tokens"),
-        )
+    clock = F.col("now") if "now" in subscriptions.columns else F.lit(now)
+    subs = subscriptions.where(~is_blank("sender")).select(
+        F.col("client").alias("s_client"),
+        F.col("region").alias("s_region"),
+        normalized_sender("sender").alias("s_sender"),
+        (clock - F.make_dt_interval(F.lit(0), F.col("hours"))).alias("s_since"),
+        subject_tokens(F.col("subject_hint"), F.col("client"), F.col("region")).alias("s_tokens"),
+        *[F.col(c) for c in carry],
     )
+    optional = [c for c in ("best_key", "first_exported_at") if c in mails.columns]
     m = mails.where(F.col("sender").isNotNull()).select(
         "entry_id", "received", "subject", "sender",
         normalized_sender("sender").alias("m_sender"),
         F.lower(remove_ws(F.coalesce(F.col("subject"), F.lit("")))).alias("m_subject"),
-        *[c for c in ("best_key", "first_exported_at") if c in mails.columns],
+        *optional,
     )
     joined = m.join(subs, m["m_sender"] == subs["s_sender"])
-    in_window = F.col("received").isNull() | (F.col("received") >= F.col("s_since"))
+    in_window = (
+        F.col("s_since").isNull() | F.col("received").isNull() | (F.col("received") >= F.col("s_since"))
+    )
     has_all = F.forall("s_tokens", lambda t: F.contains(F.col("m_subject"), t))
     return joined.where(in_window & has_all).select(
         F.col("s_client").alias("client"),
         F.col("s_region").alias("region"),
-        "entry_id", "received", "subject", "sender",
-        *[c for c in ("best_key", "first_exported_at") if c in mails.columns],
+        "entry_id", "received", "subject", "sender", *optional, *carry,
     )
 
 
-def newest_per_subscription(candidates: DataFrame) -> DataFrame:
+def newest_per_subscription(candidates: DataFrame, keys: tuple[str, ...] = ("client", "region")) -> DataFrame:
     """Per subscription, the candidate with the latest received (NULL oldest), then smaller best_key, entry_id.
 
     A min over an ordering struct aggregates partially before the shuffle, so a
@@ -150,11 +156,11 @@ def newest_per_subscription(candidates: DataFrame) -> DataFrame:
         F.col("best_key").alias("k1"),
         F.col("entry_id").alias("k2"),
     )
-    payload = [c for c in candidates.columns if c not in ("client", "region")]
-    best = candidates.groupBy("client", "region").agg(
+    payload = [c for c in candidates.columns if c not in keys]
+    best = candidates.groupBy(*keys).agg(
         F.min(F.struct(order.alias("o"), *[F.col(c) for c in payload])).alias("b")
     )
-    return best.select("client", "region", *[F.col(f"b.{c}").alias(c) for c in payload])
+    return best.select(*keys, *[F.col(f"b.{c}").alias(c) for c in payload])
 
 
 def recent_mail(
