@@ -15,6 +15,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     # A registry entry that repeats a key keeps its last value, as JSON readers do.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # A merged row-log column named twice keeps its last cell.
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return spark
 
 
