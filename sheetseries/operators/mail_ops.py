@@ -117,7 +117,7 @@ def match_reports(
     may match several subscriptions.  Columns named in ``carry`` are kept from
     the subscription side.
     """
-    clock = F.col("now") if "now" in subscriptions.columns else F.lit(now)
+    clock = F.col("now") if "now" in subscriptions.columns else F.lit(now).cast("timestamp")
     subs = subscriptions.where(~is_blank("sender")).select(
         F.col("client").alias("s_client"),
         F.col("region").alias("s_region"),
