@@ -43,3 +43,17 @@ def auto_cycle_board(readings: DataFrame) -> DataFrame:
     return board.select(*SERIES, "sheet_name", "latest_ts", "value", "days_mean").orderBy(
         "client", "region", "workspace", "parameter", "sheet_name"
     )
+
+
+# DuckDB reference SQL over the input tables (views named after them), used by the tests.
+SCOPE_CATALOG_SQL = r"""
+SELECT DISTINCT client, coalesce(region, '') AS region, workspace FROM stored_readings
+WHERE NOT regexp_matches(coalesce(client, ''), '^\s*$') AND NOT regexp_matches(coalesce(workspace, ''), '^\s*$')
+ORDER BY client, region, workspace"""
+
+WORKSPACE_CATALOG_SQL = r"""
+SELECT client, region,
+       list_sort(list_distinct(list(workspace) FILTER (WHERE NOT regexp_matches(workspace, '^\s*$')))) AS workspaces,
+       CAST(len(list_distinct(list(workspace) FILTER (WHERE NOT regexp_matches(workspace, '^\s*$')))) AS INTEGER)
+         AS n_workspaces
+FROM stored_readings GROUP BY client, region"""
