@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
+from ..sources.workbooks import by_file
 
 # A report time header: month/day, an optional - _ or space, hour and a two-digit minute.
 # Day and hour take two digits whenever the rest can still match (greedy with backtracking).
@@ -51,32 +52,36 @@ def grid(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """Raw grid of chosen sheets: header texts and every row from 1 to the last, NULL for blanks.
 
     ``sheets`` selects (file_id, sheet_idx) plus any columns to carry along.
-    Rows are assembled per (file, row) from at most one sheet width of cells;
-    rows without cells are generated from the sheet's extent.
+    Each row is assembled from at most one sheet width of cells; the sheet's
+    width, header and extent are window values over its rows, and rows
+    without cells are generated in the gaps between rows that have them.
     """
-    chosen = decoded(cells).join(sheets.select("file_id", "sheet_idx"), ["file_id", "sheet_idx"], "left_semi")
-    chosen = chosen.where(F.col("row_idx").isNotNull())
-    dims = chosen.groupBy("file_id", "sheet_idx", "sheet_name").agg(
-        F.max("col_idx").alias("__last_col"),
-        F.max("row_idx").alias("__last_row"),
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("row_idx") == 0, F.struct("col_idx", "text")))
-        ).alias("__head"),
+    chosen = by_file(decoded(cells)).join(
+        sheets.select("file_id", "sheet_idx"), ["file_id", "sheet_idx"], "left_semi"
+    ).where(F.col("row_idx").isNotNull())
+    rows = chosen.groupBy("file_id", "sheet_idx", "sheet_name", "row_idx").agg(
+        F.map_from_entries(F.collect_list(F.struct("col_idx", "text"))).alias("__m"),
+        F.max("col_idx").alias("__mc"),
     )
+    whole = Window.partitionBy("file_id", "sheet_idx")
+    ordered = Window.partitionBy("file_id", "sheet_idx").orderBy("row_idx")
     rows = (
-        chosen.where(F.col("row_idx") >= 1)
-        .groupBy("file_id", "sheet_idx", "row_idx")
-        .agg(F.map_from_entries(F.collect_list(F.struct("col_idx", "text"))).alias("__row"))
+        rows.withColumn("__last_col", F.max("__mc").over(whole))
+        .withColumn("__head", F.first(F.when(F.col("row_idx") == 0, F.col("__m")), ignorenulls=True).over(whole))
+        .withColumn("__next", F.lead("row_idx").over(ordered))
+        .withColumn("__first", F.row_number().over(ordered) == 1)
     )
-    width = F.sequence(F.lit(0), F.col("__last_col"))
-    frame = dims.where(F.col("__last_row") >= 1).select(
-        "*", F.explode(F.sequence(F.lit(1), F.col("__last_row"))).alias("row_idx")
+    start = F.when(F.col("__first") & (F.col("row_idx") > 1), F.lit(1)).otherwise(F.col("row_idx"))
+    end = F.coalesce(F.col("__next") - 1, F.col("row_idx"))
+    filled = rows.select("*", F.explode(F.sequence(start, F.greatest(start, end))).alias("__r")).where(
+        F.col("__r") >= 1
     )
-    out = frame.join(rows, ["file_id", "sheet_idx", "row_idx"], "left")
-    out = out.select(
-        "file_id", "sheet_idx", "sheet_name", "row_idx",
+    width = F.sequence(F.lit(0), F.col("__last_col"))
+    filled = filled.withColumn("__own", F.when(F.col("__r") == F.col("row_idx"), F.col("__m")))
+    out = filled.select(
+        "file_id", "sheet_idx", "sheet_name", F.col("__r").alias("row_idx"),
         F.transform(width, lambda i: F.try_element_at(F.col("__head"), i)).alias("headers"),
-        F.transform(width, lambda i: F.try_element_at(F.col("__row"), i)).alias("cells"),
+        F.transform(width, lambda i: F.try_element_at(F.col("__own"), i)).alias("cells"),
     )
     extra = [c for c in sheets.columns if c not in ("file_id", "sheet_idx")]
     if extra:

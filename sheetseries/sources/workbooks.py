@@ -77,6 +77,24 @@ def spreadsheet_files(files: DataFrame) -> DataFrame:
 
 
 def decode_cells(files: DataFrame) -> DataFrame:
-    """Decode every file of ``files`` (file_id, name, content) into the cells table."""
+    """Decode every file of ``files`` (file_id, name, content) into the cells table.
+
+    Decoding is CPU-bound Python, so when the input arrives in fewer partitions
+    than the cluster has cores (a few large Parquet splits), the files are
+    first spread over the cores; large inputs keep their own splits.
+    """
     src = files.select(F.col("file_id").cast("long"), F.col("name"), F.col("content"))
+    cores = src.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() < cores:
+        src = src.repartition(cores, "file_id")
     return src.mapInArrow(_decode_batches, CELLS)
+
+
+def by_file(cells: DataFrame) -> DataFrame:
+    """Cells hash-partitioned by file.
+
+    Every later window or grouping keyed by (file, sheet, ...) is satisfied by
+    this one shuffle, and every branch that starts here reuses it, so the
+    Python decoding runs once however many ways the cells are read.
+    """
+    return cells.repartition("file_id")
