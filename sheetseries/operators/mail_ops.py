@@ -68,11 +68,22 @@ def spreadsheet_attachments(mails: DataFrame) -> DataFrame:
     return a.where(F.col("name").isNotNull() & (ext != "")).withColumn("extension", F.lower(ext))
 
 
+def with_first_spreadsheet(mails: DataFrame) -> DataFrame:
+    """Add ``first_sheet``: the mail's spreadsheet attachment with the lowest position, or NULL.
+
+    Computed on the mail row itself, so matching and file choice need no join back.
+    """
+    sheets = F.filter(
+        "attachments", lambda a: a["name"].isNotNull() & F.regexp_like(a["name"], F.lit(SPREADSHEET_SUFFIX))
+    )
+    first = F.array_min(F.transform(sheets, lambda a: F.struct(a["position"], a["name"], a["file_id"])))
+    return mails.withColumn("first_sheet", first)
+
+
 def first_spreadsheet(mails: DataFrame) -> DataFrame:
     """Each mail's spreadsheet attachment with the lowest position (mails without one drop out)."""
-    atts = spreadsheet_attachments(mails)
-    first = atts.groupBy("entry_id").agg(F.min("position").alias("position"))
-    return atts.join(first, ["entry_id", "position"], "left_semi")
+    m = with_first_spreadsheet(mails).where(F.col("first_sheet").isNotNull())
+    return m.select("entry_id", "first_sheet.position", "first_sheet.name", "first_sheet.file_id")
 
 
 def normalized_sender(c) -> Column:
@@ -126,7 +137,7 @@ def match_reports(
         subject_tokens(F.col("subject_hint"), F.col("client"), F.col("region")).alias("s_tokens"),
         *[F.col(c) for c in carry],
     )
-    optional = [c for c in ("best_key", "first_exported_at") if c in mails.columns]
+    optional = [c for c in ("best_key", "first_exported_at", "first_sheet") if c in mails.columns]
     m = mails.where(F.col("sender").isNotNull()).select(
         "entry_id", "received", "subject", "sender",
         normalized_sender("sender").alias("m_sender"),
@@ -225,5 +236,5 @@ def sender_counts(mails: DataFrame) -> DataFrame:
 
 
 def scanned_identified(mail: DataFrame, now: dt.datetime | None, hours: int | None = 240) -> DataFrame:
-    """The mailbox scan with identities added: the common input of matching and listings."""
-    return with_identity(scan_mailbox(mail, now, hours))
+    """The mailbox scan with identities and first spreadsheet added: the input of matching and listings."""
+    return with_first_spreadsheet(with_identity(scan_mailbox(mail, now, hours)))

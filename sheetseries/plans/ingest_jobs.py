@@ -22,17 +22,15 @@ from ..operators.stats import daily_stats
 from ..schemas import READING_COLUMNS, SERIES
 from ..sources.tables import read_table
 from ..sources.workbooks import decode_cells
-from .file_jobs import attachment_years
 from .mail_jobs import DEFAULT_NOW, subscriptions_with_senders
 
 UNKNOWN_MESSAGE = "<unknown>"
 
 
-def _stamps(matches: DataFrame, mails: DataFrame, order: list[str]) -> DataFrame:
+def _stamps(matches: DataFrame, order: list[str]) -> DataFrame:
     """Matched mails with their first spreadsheet, as ingest stamps ordered by ``order``."""
-    first = mail_ops.first_spreadsheet(mails).select("entry_id", "file_id")
-    return matches.join(first, "entry_id").select(
-        "file_id",
+    return matches.where(F.col("first_sheet").isNotNull()).select(
+        F.col("first_sheet.file_id").alias("file_id"),
         F.col("client"),
         blank_to_null("region").alias("region"),
         F.coalesce(blank_to_null("best_key"), F.lit(UNKNOWN_MESSAGE)).alias("message_id"),
@@ -41,12 +39,18 @@ def _stamps(matches: DataFrame, mails: DataFrame, order: list[str]) -> DataFrame
     )
 
 
+def stamp_years(stamps: DataFrame) -> DataFrame:
+    """(file_id, year): headers of a mailed file take the UTC year of its mail's received time."""
+    return stamps.groupBy("file_id").agg(F.max(F.year("received_utc")).alias("year"))
+
+
 def _offered(spark: SparkSession, tables: str, stamps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decode the stamped attachments; return (cells, offered readings with provenance and order)."""
+    stamps = session.cut(stamps)
     files = read_table(spark, tables, "attachment_files").select("file_id", "name", "content")
     files = files.join(stamps.select("file_id").distinct(), "file_id", "left_semi")
     cells = decode_cells(files)
-    readings = report_readings(cells, attachment_years(spark, tables))
+    readings = report_readings(cells, stamp_years(stamps))
     offered = readings.join(stamps, "file_id")
     return cells, offered
 
@@ -59,11 +63,11 @@ def cycle_stamps(spark: SparkSession, tables: str, now: dt.datetime = DEFAULT_NO
     """Stamps of one fetch cycle: each subscription's newest report spreadsheet."""
     mails = _mailbox(spark, tables)
     subs = subscriptions_with_senders(spark, tables)
-    matches = mail_ops.match_reports(mails, subs, now)
-    first = mail_ops.first_spreadsheet(mails).select("entry_id", "position", "name", "file_id")
+    matches = mail_ops.match_reports(mails, subs, now).where(F.col("first_sheet").isNotNull())
     chosen = mail_ops.newest_per_subscription(
-        matches.join(first, "entry_id").select(
-            "client", "region", "entry_id", "best_key", "received", "position", "name", "file_id"
+        matches.select(
+            "client", "region", "entry_id", "best_key", "received",
+            "first_sheet.position", "first_sheet.name", "first_sheet.file_id",
         )
     )
     return chosen.select(
@@ -82,7 +86,7 @@ def all_match_stamps(spark: SparkSession, tables: str, now: dt.datetime = DEFAUL
     mails = _mailbox(spark, tables)
     subs = subscriptions_with_senders(spark, tables).withColumn("hours", F.lit(None).cast("int"))
     matches = mail_ops.match_reports(mails, subs, now)
-    return _stamps(matches, mails, ["first_exported_at", "received", "best_key", "client", "region"])
+    return _stamps(matches, ["first_exported_at", "received", "best_key", "client", "region"])
 
 
 def run_unpivot_reports(spark: SparkSession, tables: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
@@ -90,7 +94,7 @@ def run_unpivot_reports(spark: SparkSession, tables: str, now: dt.datetime = DEF
     session.prepare(spark)
     mails = _mailbox(spark, tables)
     subs = subscriptions_with_senders(spark, tables)
-    stamps = _stamps(mail_ops.match_reports(mails, subs, now), mails, ["received"])
+    stamps = _stamps(mail_ops.match_reports(mails, subs, now), ["received"])
     _, offered = _offered(spark, tables, stamps)
     return offered.select(*READING_COLUMNS, "file_id", "sheet_idx", "row_idx", "col_idx")
 
@@ -100,7 +104,7 @@ def run_ingest_counts(spark: SparkSession, tables: str, now: dt.datetime = DEFAU
     session.prepare(spark)
     mails = _mailbox(spark, tables)
     subs = subscriptions_with_senders(spark, tables)
-    stamps = _stamps(mail_ops.match_reports(mails, subs, now), mails, ["received"])
+    stamps = _stamps(mail_ops.match_reports(mails, subs, now), ["received"])
     _, offered = _offered(spark, tables, stamps)
     return ingest_counts(stamps, offered)
 
@@ -151,10 +155,10 @@ def run_ingest_requested_pairs(spark: SparkSession, tables: str) -> DataFrame:
     subs = request_subscriptions(spark, tables)
     subs = subs.withColumn("now", F.col("requested_at"))
     matches = mail_ops.match_reports(mails, subs, None, carry=("request_id", "requested_at"))
-    first = mail_ops.first_spreadsheet(mails).select("entry_id", "position", "name", "file_id")
     chosen = mail_ops.newest_per_subscription(
-        matches.join(first, "entry_id").select(
-            "request_id", "requested_at", "client", "region", "entry_id", "best_key", "received", "file_id"
+        matches.where(F.col("first_sheet").isNotNull()).select(
+            "request_id", "requested_at", "client", "region", "entry_id", "best_key", "received",
+            "first_sheet.file_id",
         ),
         keys=("request_id",),
     )

@@ -73,10 +73,10 @@ def chosen_reports(spark: SparkSession, tables: str, now: dt.datetime = DEFAULT_
     """Per subscription, the newest matching mail with a spreadsheet, and that spreadsheet."""
     mails = mail_ops.scanned_identified(_mail(spark, tables), None, None)
     subs = subscriptions_with_senders(spark, tables)
-    matches = mail_ops.match_reports(mails, subs, now)
-    first = mail_ops.first_spreadsheet(mails).select("entry_id", "position", "name", "file_id")
-    candidates = matches.join(first, "entry_id").select(
-        "client", "region", "entry_id", "best_key", "received", "position", "name", "file_id"
+    matches = mail_ops.match_reports(mails, subs, now).where(F.col("first_sheet").isNotNull())
+    candidates = matches.select(
+        "client", "region", "entry_id", "best_key", "received",
+        "first_sheet.position", "first_sheet.name", "first_sheet.file_id",
     )
     return mail_ops.newest_per_subscription(candidates)
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -24,21 +25,33 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and lineage cuts there, never to a
-    machine-local temporary folder.  When the setting is missing (a test or a
-    laptop session) it must be set by the caller first.
+    machine-local temporary folder on a cluster.  Only a local-mode session
+    without the setting gets a fresh folder of its own.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     ctx_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if ctx_dir.isDefined():
         return ctx_dir.get()
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-    )
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf_dir and spark.sparkContext.master.startswith("local"):
+        # A local session is one machine, so a fresh local folder is shared by all its executors.
+        conf_dir = tempfile.mkdtemp(prefix="sheetseries-checkpoints-")
+    if not conf_dir:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    spark.sparkContext.setCheckpointDir(conf_dir)
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark).rstrip('/')}/sheetseries/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results read by several branches of one job
+    (each branch would otherwise recompute it from the sources).  A reliable
+    checkpoint survives the loss of the executors that computed it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
