@@ -148,9 +148,8 @@ def request_subscriptions(spark: SparkSession, tables: str) -> DataFrame:
     return join_null_safe(subs, senders, ["client", "region"], "left")
 
 
-def run_ingest_requested_pairs(spark: SparkSession, tables: str) -> DataFrame:
-    """Readings table after ingesting each valid request's newest matching report."""
-    session.prepare(spark)
+def requested_stamps(spark: SparkSession, tables: str) -> DataFrame:
+    """Stamps of on-demand ingest: each valid request's newest matching report, in request order."""
     mails = _mailbox(spark, tables)
     subs = request_subscriptions(spark, tables)
     subs = subs.withColumn("now", F.col("requested_at"))
@@ -170,7 +169,13 @@ def run_ingest_requested_pairs(spark: SparkSession, tables: str) -> DataFrame:
         F.col("received").alias("received_utc"),
         F.struct("requested_at", "request_id").alias("file_order"),
     )
-    _, offered = _offered(spark, tables, stamps)
+    return stamps
+
+
+def run_ingest_requested_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings table after ingesting each valid request's newest matching report."""
+    session.prepare(spark)
+    _, offered = _offered(spark, tables, requested_stamps(spark, tables))
     return _merge(spark, tables, offered)
 
 
@@ -219,3 +224,39 @@ def run_refresh_touched_stats(spark: SparkSession, tables: str) -> DataFrame:
     rows = merged.withColumn("date", F.to_date("ts_utc"))
     rows = join_null_safe(rows, touched, SERIES + ["date"], "left_semi").drop("date")
     return daily_stats(rows)
+
+
+def ingest_archive_files(spark: SparkSession, archive: DataFrame, table_path: str) -> tuple[list[str], DataFrame, DataFrame]:
+    """Ingest archived report files into the table at ``table_path``.
+
+    Returns the rewritten months, the undecodable files with their error
+    (skipped, not fatal) and the offered rows and parameters per file.
+    Re-ingesting the same files rewrites nothing.
+    """
+    session.prepare(spark)
+    stamps, cells, offered = archive_offered(spark, archive)
+    offered = session.cut(offered)
+    months = store.upsert_readings(spark, table_path, offered, ["file_order", "col_idx", "row_idx"])
+    errors = cells.where(F.col("error").isNotNull()).select("file_id", "error").join(
+        stamps.select("file_id", "path"), "file_id"
+    )
+    counts = ingest_counts(stamps, offered).join(stamps.select("file_id", "path"), "file_id")
+    return months, errors, counts
+
+
+def backfill(spark: SparkSession, tables: str, table_path: str, now: dt.datetime = DEFAULT_NOW) -> list[str]:
+    """Apply every matching report mail, in arrival order, to the table at ``table_path``."""
+    session.prepare(spark)
+    _, offered = _offered(spark, tables, all_match_stamps(spark, tables, now))
+    return store.upsert_readings(spark, table_path, offered, ["file_order", "col_idx", "row_idx"])
+
+
+def ingest_requests(spark: SparkSession, tables: str, table_path: str) -> DataFrame:
+    """Validate every on-demand request, ingest the valid ones into ``table_path``; return the statuses."""
+    session.prepare(spark)
+    status = registry_ops.validate_requests(
+        read_table(spark, tables, "fetch_requests"), read_table(spark, tables, "registry_entries")
+    )
+    _, offered = _offered(spark, tables, requested_stamps(spark, tables))
+    store.upsert_readings(spark, table_path, offered, ["file_order", "col_idx", "row_idx"])
+    return status

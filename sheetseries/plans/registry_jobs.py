@@ -73,3 +73,17 @@ def run_apply_registry_edits(spark: SparkSession, tables: str) -> DataFrame:
     """The registry after replaying the admin change log."""
     entries = _entries(spark, tables)
     return ops.apply_registry_edits(entries, read_table(spark, tables, "registry_edits"))
+
+
+def replay_registry_edits(spark: SparkSession, registry_path: str, edits: DataFrame, out_path: str) -> DataFrame:
+    """Apply a change log to the registry at ``registry_path`` and write the new registry to ``out_path``.
+
+    Invalid edits are dropped, never fatal.  Returns the new registry in flat form.
+    """
+    from ..sources.registry import read_registry_entries, registry_documents
+
+    session.prepare(spark)
+    flat = ops.apply_registry_edits(read_registry_entries(spark, registry_path), edits)
+    flat = session.cut(flat)
+    registry_documents(flat).write.mode("overwrite").parquet(out_path)
+    return flat

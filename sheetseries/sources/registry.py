@@ -102,3 +102,44 @@ def flatten_registry(parsed: DataFrame) -> DataFrame:
 def scan_registry(entries: DataFrame) -> DataFrame:
     """Every registry entry flattened to a client row plus region rows (client kept exactly)."""
     return flatten_registry(parse_entries(entries))
+
+
+def read_registry_entries(spark, path: str) -> DataFrame:
+    """The registry table at ``path``; a missing or unreadable registry is empty, not a failure."""
+    from pyspark.errors import AnalysisException
+
+    from ..schemas import TABLES
+
+    try:
+        df = spark.read.schema(TABLES["registry_entries"]).parquet(path)
+        df.schema  # resolves the path now
+        return df
+    except AnalysisException:
+        return spark.createDataFrame([], TABLES["registry_entries"])
+
+
+def registry_documents(flat: DataFrame) -> DataFrame:
+    """Flat registry back to one JSON document per client (the registry's stored form).
+
+    A client with configured regions or a sender becomes ``{"sender": ..., "regions": {...}}``;
+    a bare legacy list stays a list; an empty entry becomes ``{}``.
+    """
+    rows = flat.groupBy("client").agg(
+        F.max(F.when(F.col("region").isNull(), F.col("sender"))).alias("sender"),
+        F.max(F.when(F.col("region").isNull(), F.col("legacy"))).alias("legacy"),
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("region").isNotNull() & ~F.col("legacy"), F.struct("region", "sender")))
+        ).alias("regions"),
+        F.array_sort(F.collect_list(F.when(F.col("region").isNotNull() & F.col("legacy"), F.col("region")))).alias(
+            "listed"
+        ),
+    )
+    configured = F.to_json(F.struct(F.col("sender"), F.col("regions")))
+    listed = F.to_json(F.struct(F.col("sender"), F.col("listed").alias("regions")))
+    obj = F.when((F.size("regions") == 0) & (F.size("listed") > 0), listed).otherwise(configured)
+    entry = (
+        F.when(F.col("legacy").isNull(), F.lit("{}"))
+        .when(F.col("legacy"), F.to_json(F.col("listed")))
+        .otherwise(obj)
+    )
+    return rows.select("client", entry.alias("entry"))
