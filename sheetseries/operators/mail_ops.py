@@ -215,7 +215,6 @@ def recent_mail_per_client(
     allow = allowed_per_client.select("client", F.col("sender").alias("__allowed")).distinct()
     m = mails.withColumn("__norm", normalized_sender("sender")).where(F.col("__norm").isNotNull())
     pairs = m.join(allow, m["__norm"] == allow["__allowed"]).drop("__norm", "__allowed")
-    pairs = pairs.dropDuplicates(["client", "entry_id"])
     w = Window.partitionBy("client").orderBy(F.col("received").desc_nulls_last(), "entry_id")
     top = pairs.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= limit)
     out = top.withColumn("attachment_names", attachment_names(F.col("attachments")))
