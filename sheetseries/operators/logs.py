@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_number
 from ..functions.text import is_blank, strip_ws
+from ..sources.workbooks import by_file
 from .files import decoded
 
 # Names of a log's time column (trimmed, any case); the leftmost such column wins.
@@ -93,28 +94,44 @@ def log_instant(text: Column) -> Column:
     return F.date_trunc("second", F.coalesce(_iso_instant(t), _serial_instant(t)))
 
 
-def time_columns(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Per chosen sheet, the leftmost column named like a time, else column 0."""
-    heads = decoded(cells).where(F.col("row_idx") == 0).join(
-        sheets.select("file_id", "sheet_idx").distinct(), ["file_id", "sheet_idx"], "left_semi"
+def _chosen_cells(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Cells of the chosen sheets with, per row, its instant and whether it is the row kept for that second.
+
+    All values come from windows over the cells of one sheet, so after one
+    shuffle by file nothing is joined back: the time column (leftmost named
+    like a time, else column 0), each column's trimmed header, each row's
+    instant, and the last row written for each (sheet, second).
+    """
+    chosen = sheets.select("file_id", "sheet_idx").distinct()
+    c = by_file(decoded(cells)).where(F.col("row_idx").isNotNull()).join(
+        chosen, ["file_id", "sheet_idx"], "left_semi"
     )
-    named = heads.where(F.lower(strip_ws("text")).isin(*TIME_COLUMN_NAMES))
-    first_named = named.groupBy("file_id", "sheet_idx").agg(F.min("col_idx").alias("time_col"))
-    all_sheets = sheets.select("file_id", "sheet_idx", "sheet_name").distinct()
-    return all_sheets.join(first_named, ["file_id", "sheet_idx"], "left").select(
-        "file_id", "sheet_idx", "sheet_name", F.coalesce(F.col("time_col"), F.lit(0)).alias("time_col")
+    sheet = Window.partitionBy("file_id", "sheet_idx")
+    column = Window.partitionBy("file_id", "sheet_idx", "col_idx")
+    row = Window.partitionBy("file_id", "sheet_idx", "row_idx")
+    named = (F.col("row_idx") == 0) & F.lower(strip_ws("text")).isin(*TIME_COLUMN_NAMES)
+    c = (
+        c.withColumn("time_col", F.coalesce(F.min(F.when(named, F.col("col_idx"))).over(sheet), F.lit(0)))
+        .withColumn("parameter", F.max(F.when(F.col("row_idx") == 0, strip_ws("text"))).over(column))
+        .withColumn(
+            "ts_utc",
+            F.max(
+                F.when((F.col("row_idx") >= 1) & (F.col("col_idx") == F.col("time_col")), log_instant(F.col("text")))
+            ).over(row),
+        )
+    )
+    second = Window.partitionBy("file_id", "sheet_idx", "ts_utc")
+    return c.where(F.col("ts_utc").isNotNull()).withColumn(
+        "is_last", F.col("row_idx") == F.max("row_idx").over(second)
     )
 
 
 def normalize_log_times(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """Every data row of the chosen sheets whose time cell converts, with its UTC instant."""
-    tcols = time_columns(cells, sheets)
-    tcells = decoded(cells).where(F.col("row_idx") >= 1).join(
-        tcols, ["file_id", "sheet_idx", "sheet_name"]
-    ).where(F.col("col_idx") == F.col("time_col"))
-    return tcells.select(
-        "file_id", "sheet_idx", "sheet_name", "row_idx", log_instant(F.col("text")).alias("ts_utc")
-    ).where(F.col("ts_utc").isNotNull())
+    c = _chosen_cells(cells, sheets)
+    return c.where(F.col("col_idx") == F.col("time_col")).select(
+        "file_id", "sheet_idx", "sheet_name", "row_idx", "ts_utc"
+    )
 
 
 def dedupe_log_timestamps(times: DataFrame) -> DataFrame:
@@ -127,20 +144,9 @@ def log_values(cells: DataFrame, sheets: DataFrame) -> DataFrame:
 
     Output: file_id, sheet_idx, sheet_name, ts_utc, col_idx, parameter, text.
     """
-    tcols = time_columns(cells, sheets)
-    kept = dedupe_log_timestamps(normalize_log_times(cells, sheets))
-    ok = decoded(cells)
-    headers = ok.where(F.col("row_idx") == 0).select(
-        "file_id", "sheet_idx", "col_idx", strip_ws("text").alias("parameter")
-    )
-    body = ok.where((F.col("row_idx") >= 1) & ~is_blank("text")).select(
-        "file_id", "sheet_idx", "row_idx", "col_idx", "text"
-    )
-    rows = kept.join(body, ["file_id", "sheet_idx", "row_idx"]).join(
-        tcols.drop("sheet_name"), ["file_id", "sheet_idx"]
-    ).where(F.col("col_idx") != F.col("time_col"))
-    rows = rows.join(headers, ["file_id", "sheet_idx", "col_idx"], "left")
-    return rows.select(
+    c = _chosen_cells(cells, sheets)
+    kept = c.where(F.col("is_last") & (F.col("col_idx") != F.col("time_col")) & ~is_blank("text"))
+    return kept.select(
         "file_id", "sheet_idx", "sheet_name", "ts_utc", "col_idx",
         F.coalesce(F.col("parameter"), F.lit("")).alias("parameter"), "text",
     )
