@@ -109,6 +109,27 @@ def _serial_to_iso(serial: float, date1904: bool) -> str:
     return value.isoformat(sep=" ", timespec="seconds")
 
 
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    """The shared string table, streamed so a large table is never held as one XML tree."""
+    if "xl/sharedStrings.xml" not in z.NameToInfo:
+        return []
+    out = []
+    with z.open("xl/sharedStrings.xml") as fh:
+        for _, elem in ET.iterparse(fh, events=("end",)):
+            if elem.tag == f"{_MAIN}si":
+                out.append(_text_of(elem))
+                elem.clear()
+    return out
+
+
+def _rows(z: zipfile.ZipFile, part: str) -> Iterator:
+    """Row elements of a worksheet part, streamed one at a time."""
+    with z.open(part) as fh:
+        for _, elem in ET.iterparse(fh, events=("end",)):
+            if elem.tag == f"{_MAIN}row":
+                yield elem
+
+
 def _sheets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     """(sheet name, part path) in workbook order."""
     wb = _read(z, "xl/workbook.xml")
@@ -136,22 +157,14 @@ def decode_xlsx(content: bytes) -> Iterator[Cell]:
         raise DecodeError(f"not a zip archive: {exc}") from None
     if sum(i.file_size for i in z.infolist()) > MAX_UNPACKED_BYTES:
         raise DecodeError("workbook unpacks beyond the size limit")
-    shared: list[str] = []
-    sst = _read(z, "xl/sharedStrings.xml")
-    if sst:
-        shared = [_text_of(si) for si in ET.fromstring(sst).iter(f"{_MAIN}si")]
+    shared = _shared_strings(z)
     date_styles, date1904 = _date_styles(z)
     for sheet_idx, (name, part) in enumerate(_sheets(z)):
-        data = _read(z, part)
-        if data is None:
+        if part not in z.NameToInfo:
             raise DecodeError(f"sheet part {part} is missing")
         emitted = False
-        root = ET.fromstring(data)
-        sheet_data = root.find(f"{_MAIN}sheetData")
         row_pos = -1
-        for row in sheet_data if sheet_data is not None else []:
-            if row.tag != f"{_MAIN}row":
-                continue
+        for row in _rows(z, part):
             r_attr = row.get("r")
             row_pos = int(r_attr) - 1 if r_attr else row_pos + 1
             col_pos = -1
@@ -192,6 +205,7 @@ def decode_xlsx(content: bytes) -> Iterator[Cell]:
                     continue
                 emitted = True
                 yield sheet_idx, name, r_idx, col_pos, text, kind
+            row.clear()
         if not emitted:
             yield sheet_idx, name, None, None, None, None
 

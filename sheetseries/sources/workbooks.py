@@ -42,9 +42,13 @@ _ARROW_CELLS = pa.schema(
 )
 
 
+# Cells per output batch, so one large workbook never becomes one huge Arrow batch.
+_OUTPUT_ROWS = 100_000
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cols = {name: [] for name in _ARROW_CELLS.names}
     for batch in batches:
-        cols = {name: [] for name in _ARROW_CELLS.names}
         ids = batch.column("file_id").to_pylist()
         names = batch.column("name").to_pylist()
         contents = batch.column("content")
@@ -68,6 +72,10 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 cols["text"].append(text)
                 cols["kind"].append(kind)
                 cols["error"].append(None)
+            if len(cols["file_id"]) >= _OUTPUT_ROWS:
+                yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_CELLS)
+                cols = {name: [] for name in _ARROW_CELLS.names}
+    if cols["file_id"]:
         yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_CELLS)
 
 
