@@ -136,3 +136,14 @@ def workspace_sheets(cells: DataFrame, workspace: str) -> DataFrame:
     first_named = named.groupBy("file_id").agg(F.min("sheet_idx").alias("named_idx"))
     files = sheets.select("file_id").distinct().join(first_named, "file_id", "left")
     return files.select("file_id", F.coalesce(F.col("named_idx"), F.lit(0)).alias("sheet_idx"))
+
+
+# DuckDB reference SQL over the input tables (views named after them), used by the tests.
+LATEST_ARCHIVE_FILES_SQL = r"""
+WITH f AS (
+  SELECT split_part(path, '/', 2) AS client,
+         CASE WHEN split_part(path, '/', 3) = '__no_region__' THEN NULL ELSE split_part(path, '/', 3) END AS region,
+         path, timezone('UTC', modified) AS modified, length
+  FROM report_archive WHERE regexp_matches(path, '(?i)(\.xls[^/.]*|\.csv)$')
+)
+SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY client, region ORDER BY modified DESC, path) = 1"""

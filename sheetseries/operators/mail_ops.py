@@ -237,3 +237,42 @@ def sender_counts(mails: DataFrame) -> DataFrame:
 def scanned_identified(mail: DataFrame, now: dt.datetime | None, hours: int | None = 240) -> DataFrame:
     """The mailbox scan with identities and first spreadsheet added: the input of matching and listings."""
     return with_first_spreadsheet(with_identity(scan_mailbox(mail, now, hours)))
+
+
+# DuckDB reference SQL over the input tables (views named after them), used by the tests.
+_LATEST_EXPORT_SQL = """
+SELECT * FROM mail_items QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY exported_at DESC) = 1"""
+_SENDER_SQL = r"""coalesce(
+    CASE WHEN NOT regexp_matches(coalesce(smtp_address, ''), '^\s*$') THEN smtp_address END,
+    CASE WHEN sender_type = 'EX' AND NOT regexp_matches(coalesce(exchange_address, ''), '^\s*$')
+         THEN exchange_address END,
+    CASE WHEN NOT regexp_matches(coalesce(sender_address, ''), '^\s*$') THEN sender_address END)"""
+
+IDENTIFY_MESSAGES_SQL = rf"""
+WITH l AS ({_LATEST_EXPORT_SQL}),
+h AS (
+  SELECT *, {_SENDER_SQL} AS sender,
+         regexp_matches(coalesce(headers, ''), '(?im)^[ \t]*message-id[ \t]*:') AS has_line,
+         regexp_extract(coalesce(headers, ''), '(?im)^[ \t]*message-id[ \t]*:([^\r\n]*)', 1) AS rest
+  FROM l
+),
+i AS (
+  SELECT entry_id, sender,
+         coalesce(
+           CASE WHEN NOT regexp_matches(coalesce(internet_message_id, ''), '^\s*$') THEN internet_message_id END,
+           CASE WHEN has_line THEN coalesce(nullif(regexp_extract(rest, '<[^>]*>', 0), ''), nullif(trim(rest), '')) END
+         ) AS internet_id,
+         CASE WHEN octet_length(search_key) > 0 THEN lower(hex(search_key)) END AS search_key_hex
+  FROM h
+)
+SELECT entry_id, sender, internet_id, search_key_hex,
+       coalesce(CASE WHEN NOT regexp_matches(coalesce(internet_id, ''), '^\s*$') THEN internet_id END,
+                search_key_hex, entry_id) AS best_key
+FROM i"""
+
+SENDER_COUNTS_SQL = f"""
+WITH l AS ({_LATEST_EXPORT_SQL})
+SELECT coalesce(lower({_SENDER_SQL}), '') AS sender, count(DISTINCT entry_id) AS mails
+FROM l
+WHERE item_class = 43 AND (received IS NULL OR received >= TIMESTAMPTZ '2026-08-22 00:00:00+00')
+GROUP BY 1"""
