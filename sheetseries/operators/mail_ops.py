@@ -54,7 +54,11 @@ def with_identity(mails: DataFrame) -> DataFrame:
 
 def identify_messages(mail: DataFrame) -> DataFrame:
     """Sender and identifiers of every mail (all classes and times), from its latest export row."""
-    return with_identity(latest_export(mail)).select(
+    needed = mail.select(
+        "entry_id", "exported_at", "smtp_address", "sender_type", "exchange_address", "sender_address",
+        "internet_message_id", "headers", "search_key",
+    )
+    return with_identity(latest_export(needed)).select(
         "entry_id", "sender", "internet_id", "search_key_hex", "best_key"
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Item class of an ordinary mail in the export; other classes are meeting items, reports, etc.
@@ -21,15 +21,15 @@ def latest_export(mail: DataFrame) -> DataFrame:
     """One row per ``entry_id``: its latest export row, plus ``first_exported_at``.
 
     A mail appears in one to three overlapping export runs and sometimes twice
-    in one run; rows equal in (entry_id, exported_at) are copies.
+    in one run; rows equal in (entry_id, exported_at) are copies.  The collapse
+    is an aggregate, so copies are merged map-side before the shuffle and a
+    mail with very many copies never lands whole in one task.
     """
-    w = Window.partitionBy("entry_id").orderBy(F.col("exported_at").desc())
-    wall = Window.partitionBy("entry_id")
-    return (
-        mail.withColumn("__rn", F.row_number().over(w))
-        .withColumn("first_exported_at", F.min("exported_at").over(wall))
-        .where(F.col("__rn") == 1)
-        .drop("__rn")
+    others = [c for c in mail.columns if c not in ("entry_id", "exported_at")]
+    latest = F.max(F.struct("exported_at", *others)).alias("__latest")
+    collapsed = mail.groupBy("entry_id").agg(latest, F.min("exported_at").alias("first_exported_at"))
+    return collapsed.select(
+        "entry_id", *[F.col(f"__latest.{c}").alias(c) for c in ["exported_at", *others]], "first_exported_at"
     )
 
 
