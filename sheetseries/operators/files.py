@@ -110,13 +110,15 @@ def archive_pairs(archive: DataFrame) -> DataFrame:
     )
 
 
-def latest_archive_files(archive: DataFrame) -> DataFrame:
+def latest_archive_files(archive: DataFrame, include_csv: bool = True) -> DataFrame:
     """Each pair's most recently modified spreadsheet file (ties: smaller path).
 
     Only path, modified and length are read, so file bytes never leave the scan.
+    With ``include_csv=False`` only workbooks count.
     """
+    pattern = ARCHIVE_SPREADSHEET if include_csv else r"(?i)\.xls[^/.]*$"
     listing = archive_pairs(archive.select("path", "modified", "length")).where(
-        F.regexp_like(F.col("path"), F.lit(ARCHIVE_SPREADSHEET))
+        F.regexp_like(F.col("path"), F.lit(pattern))
     )
     order = F.struct(
         F.coalesce(-F.unix_micros("modified"), F.lit(2**62).cast("bigint")).alias("k0"),

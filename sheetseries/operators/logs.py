@@ -176,13 +176,20 @@ def merge_log_sheets(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     )
 
 
-def unpivot_merged_log(merged: DataFrame) -> DataFrame:
-    """Melt a merged log: split each key at its first ``_`` into sheet and parameter."""
+def unpivot_merged_log(merged: DataFrame, sheet_name_map: dict[str, str] | None = None) -> DataFrame:
+    """Melt a merged log: split each key at its first ``_`` into sheet and parameter.
+
+    ``sheet_name_map`` optionally renames the sheet part (names not in it are kept).
+    """
     e = merged.select("file_id", "ts_utc", F.explode("values").alias("key", "text"))
     has_sep = F.instr("key", "_") > 0
+    sheet = F.when(has_sep, F.substring_index("key", "_", 1)).otherwise(F.lit(NO_SHEET))
+    if sheet_name_map:
+        lookup = F.create_map(*[F.lit(x) for kv in sheet_name_map.items() for x in kv])
+        sheet = F.coalesce(F.try_element_at(lookup, sheet), sheet)
     return e.select(
         "file_id", "ts_utc",
-        F.when(has_sep, F.substring_index("key", "_", 1)).otherwise(F.lit(NO_SHEET)).alias("sheet"),
+        sheet.alias("sheet"),
         F.when(has_sep, F.expr("substr(key, instr(key, '_') + 1)")).otherwise(F.col("key")).alias("parameter"),
         parse_number(F.col("text")).alias("value"),
         "text",

@@ -14,8 +14,14 @@ DEFAULT_HINT = "healthcheck"
 DEFAULT_HOURS = 240
 
 
-def allowed_senders(flat: DataFrame) -> DataFrame:
-    """The global allow list: every configured sender, trimmed and lower-cased, sorted."""
+def allowed_senders(flat: DataFrame, explicit: list[str] | None = None) -> DataFrame:
+    """The global allow list: every configured sender, trimmed and lower-cased, sorted.
+
+    A non-empty ``explicit`` list replaces the registry's senders.
+    """
+    if explicit:
+        cleaned = sorted({e.strip().lower() for e in explicit if e and e.strip()})
+        return flat.sparkSession.createDataFrame([(e,) for e in cleaned], "sender string")
     s = F.lower(strip_ws("sender"))
     return flat.select(s.alias("sender")).where(F.col("sender") != "").distinct().orderBy("sender")
 

@@ -132,3 +132,20 @@ def test_sheet_grid_fills_missing_rows(spark):
         (2, ["h1", None, "h3"], [None, None, None]),
         (3, ["h1", None, "h3"], ["b", "c", None]),
     ]
+
+
+def test_year_rollover_is_optional(spark):
+    book = make_xlsx([("S", [["Metric", "12/31-1730"], ["cpu", 1]])])
+    cells = decode_cells(_files(spark, [(5, "r.xlsx", bytearray(book))]))
+    years = spark.createDataFrame([(5, 2026, dt.datetime(2026, 1, 1, 8))], "file_id long, year int, received timestamp")
+    kept = report_readings(cells, years).first().ts_utc
+    rolled = report_readings(cells, years, rollover=True).first().ts_utc
+    assert kept == dt.datetime(2026, 12, 31, 17, 30) and rolled == dt.datetime(2025, 12, 31, 17, 30)
+
+
+def test_latest_archive_files_without_csv(spark):
+    rows = [("reports/C/R/2026/01/a.csv", dt.datetime(2026, 1, 2), 1, bytearray(b"")),
+            ("reports/C/R/2026/01/b.xlsx", dt.datetime(2026, 1, 1), 1, bytearray(b""))]
+    archive = spark.createDataFrame(rows, "path string, modified timestamp, length long, content binary")
+    assert file_ops.latest_archive_files(archive).first().path.endswith("a.csv")
+    assert file_ops.latest_archive_files(archive, include_csv=False).first().path.endswith("b.xlsx")
