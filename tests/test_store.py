@@ -79,3 +79,18 @@ def test_replayed_batch_is_skipped(spark, tiny, scratch):
     assert streams._committed(spark, commits, 0)
     assert not streams._committed(spark, commits, 1)
     assert streams.archive_batch(spark, table, archive) == []
+
+
+def test_fetch_cycle_archives_logs_and_is_repeatable(spark, small, scratch):
+    table, archive, log = f"{scratch}/readings", f"{scratch}/archive", f"{scratch}/log"
+    cycle.start_table(spark, small, table)
+    first = cycle.fetch_cycle(spark, small, table, archive, log)
+    successes = first.audit.where("outcome = 'success'").count()
+    assert successes > 0 and first.rewritten_months
+    filed = [os.path.join(d, f) for d, _, fs in os.walk(archive) for f in fs]
+    assert len(filed) == successes
+    again = cycle.fetch_cycle(spark, small, table, archive, log)
+    assert again.rewritten_months == []
+    assert spark.read.parquet(log).count() == 2 * first.audit.count()
+    expected = cycle.run_cycle_in_fresh_folder(spark, small)
+    assert _bag(store.read_readings(spark, table)) == _bag(expected)
