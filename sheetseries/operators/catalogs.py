@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import is_blank, strip_ws
-from ..schemas import SCOPE, SERIES
+from ..schemas import SERIES
 from .joins import join_null_safe
 from .readings import latest_aligned
 from .stats import compute_stats_days

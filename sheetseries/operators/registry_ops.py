@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import blank_to_null, is_blank, mask_address, stripped_or_null, strip_ws
+from ..functions.text import is_blank, mask_address, stripped_or_null, strip_ws
 from ..sources.registry import parse_entries, scan_registry
 from .joins import join_null_safe
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..functions.text import blank_to_null, is_blank, stripped_or_null
+from ..functions.text import blank_to_null, stripped_or_null
 from ..operators import mail_ops, registry_ops, store
-from ..operators.files import ARCHIVE_SPREADSHEET, archive_pairs
+from ..operators.files import archive_pairs
 from ..operators.joins import join_null_safe
-from ..operators.reshape import ingest_counts, report_readings
+from ..operators.reshape import ingest_counts, report_readings, stamp_provenance
 from ..operators.stats import daily_stats
 from ..schemas import READING_COLUMNS, SERIES
 from ..sources.tables import read_table
@@ -51,7 +51,7 @@ def _offered(spark: SparkSession, tables: str, stamps: DataFrame) -> tuple[DataF
     files = files.join(stamps.select("file_id").distinct(), "file_id", "left_semi")
     cells = decode_cells(files)
     readings = report_readings(cells, stamp_years(stamps))
-    offered = readings.join(stamps, "file_id")
+    offered = stamp_provenance(readings, stamps)
     return cells, offered
 
 
@@ -204,7 +204,7 @@ def archive_offered(spark: SparkSession, archive: DataFrame) -> tuple[DataFrame,
     )
     cells = decode_cells(files)
     years = stamps.select("file_id", F.year("received_utc").alias("year"))
-    offered = report_readings(cells, years).join(stamps.drop("path"), "file_id")
+    offered = stamp_provenance(report_readings(cells, years), stamps.drop("path"))
     return stamps, cells, offered
 
 

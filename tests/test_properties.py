@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 import collections
-import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from sheetseries.operators import readings as readings_ops
 from sheetseries.operators.reshape import report_readings
 from sheetseries.plans import ingest_jobs, mail_jobs, readings_jobs
 from sheetseries.schemas import KEY
-from sheetseries.sources.tables import read_table
 from sheetseries.sources.workbooks import decode_cells
 
 from .workbook import make_xlsx
