@@ -251,12 +251,15 @@ def backfill(spark: SparkSession, tables: str, table_path: str, now: dt.datetime
     return store.upsert_readings(spark, table_path, offered, ["file_order", "col_idx", "row_idx"])
 
 
-def ingest_requests(spark: SparkSession, tables: str, table_path: str) -> DataFrame:
-    """Validate every on-demand request, ingest the valid ones into ``table_path``; return the statuses."""
+def ingest_requests(spark: SparkSession, tables: str, table_path: str) -> tuple[DataFrame, list[str]]:
+    """Validate every on-demand request and ingest the valid ones into ``table_path``.
+
+    Returns every request's status (invalid ones ingest nothing) and the rewritten months.
+    """
     session.prepare(spark)
     status = registry_ops.validate_requests(
         read_table(spark, tables, "fetch_requests"), read_table(spark, tables, "registry_entries")
     )
     _, offered = _offered(spark, tables, requested_stamps(spark, tables))
-    store.upsert_readings(spark, table_path, offered, ["file_order", "col_idx", "row_idx"])
-    return status
+    months = store.upsert_readings(spark, table_path, offered, ["file_order", "col_idx", "row_idx"])
+    return status, months

@@ -94,3 +94,14 @@ def test_fetch_cycle_archives_logs_and_is_repeatable(spark, small, scratch):
     assert spark.read.parquet(log).count() == 2 * first.audit.count()
     expected = cycle.run_cycle_in_fresh_folder(spark, small)
     assert _bag(store.read_readings(spark, table)) == _bag(expected)
+
+
+def test_ingest_mailbox_modes(spark, tiny, scratch):
+    table = f"{scratch}/readings"
+    cycle.start_table(spark, tiny, table)
+    cycle.ingest_mailbox(spark, tiny, table, f"{scratch}/a", f"{scratch}/l", mode="all")
+    assert _bag(store.read_readings(spark, table)) == _bag(ingest_jobs.run_backfill_mailbox_all(spark, tiny))
+    other = f"{scratch}/readings2"
+    cycle.start_table(spark, tiny, other)
+    cycle.ingest_mailbox(spark, tiny, other, f"{scratch}/a", f"{scratch}/l", requests=True)
+    assert _bag(store.read_readings(spark, other)) == _bag(ingest_jobs.run_ingest_requested_pairs(spark, tiny))
