@@ -161,15 +161,21 @@ def log_readings(cells: DataFrame, sheets: DataFrame) -> DataFrame:
 def merge_log_sheets(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """Per file and instant, a map ``{sheet}_{header}`` -> cell text over all chosen sheets.
 
-    The full outer merge on time is one grouping by (file, instant), so any
-    number of sheets merges in one shuffle.
+    Every instant kept in any chosen sheet appears, with an empty map when its
+    row has no other non-blank cell.  The full outer merge on time is one
+    grouping by (file, instant), so any number of sheets merges in one shuffle.
     """
-    v = log_values(cells, sheets)
-    entry = F.struct(
-        F.col("sheet_idx"), F.col("col_idx"),
-        F.concat_ws("_", F.col("sheet_name"), F.col("parameter")).alias("k"), F.col("text").alias("v"),
+    c = _chosen_cells(cells, sheets).where(F.col("is_last"))
+    filled = (F.col("col_idx") != F.col("time_col")) & ~is_blank("text")
+    entry = F.when(
+        filled,
+        F.struct(
+            F.col("sheet_idx"), F.col("col_idx"),
+            F.concat_ws("_", F.col("sheet_name"), F.coalesce(F.col("parameter"), F.lit(""))).alias("k"),
+            F.col("text").alias("v"),
+        ),
     )
-    grouped = v.groupBy("file_id", "ts_utc").agg(F.array_sort(F.collect_list(entry)).alias("__e"))
+    grouped = c.groupBy("file_id", "ts_utc").agg(F.array_sort(F.collect_list(entry)).alias("__e"))
     return grouped.select(
         "file_id", "ts_utc",
         F.map_from_entries(F.transform("__e", lambda e: F.struct(e["k"], e["v"]))).alias("values"),

@@ -57,3 +57,9 @@ def test_time_cells(spark):
     cells = _cells(spark, [("A", rows)])
     times = {r.row_idx: r.ts_utc for r in logs.normalize_log_times(cells, logs.select_log_sheets(cells)).collect()}
     assert times == {1: T(2023, 3, 15), 2: T(2023, 3, 15, 12), 5: T(2025, 8, 21, 7, 5, 9)}
+
+
+def test_instant_without_values_still_merges(spark):
+    cells = _cells(spark, [("A", [["ts", "v"], ["2025-01-01 00:00", None], ["2025-01-01 01:00", 2]])])
+    merged = {r.ts_utc.hour: r["values"] for r in logs.merge_log_sheets(cells, logs.select_log_sheets(cells)).collect()}
+    assert merged == {0: {}, 1: {"A_v": "2"}}
