@@ -250,7 +250,12 @@ def apply_registry_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
     redits = (
         e.where(region_edit)
         .join(reset.select("key", "reset_seq"), "key", "left")
-        .where(F.col("reset_seq").isNull() | (F.col("seq") > F.col("reset_seq")))
+        # A put that resets the regions (on a non-object entry) still sets its own region.
+        .where(
+            F.col("reset_seq").isNull()
+            | (F.col("seq") > F.col("reset_seq"))
+            | ((F.col("seq") == F.col("reset_seq")) & (F.col("op") == "put_region"))
+        )
         .groupBy("key", "region")
         .agg(
             F.max_by(F.struct((F.col("op") == "put_region").alias("present"), F.col("sender")), F.col("seq")).alias(
