@@ -220,8 +220,13 @@ def run_refresh_touched_stats(spark: SparkSession, tables: str) -> DataFrame:
     session.prepare(spark)
     _, _, offered = archive_offered(spark, read_table(spark, tables, "report_archive"))
     merged = _merge(spark, tables, offered)
+    return touched_daily_stats(merged, offered)
+
+
+def touched_daily_stats(readings: DataFrame, offered: DataFrame) -> DataFrame:
+    """Daily statistics of ``readings`` restricted to the (series, date) pairs ``offered`` touched."""
     touched = offered.select(*SERIES, F.to_date("ts_utc").alias("date")).distinct()
-    rows = merged.withColumn("date", F.to_date("ts_utc"))
+    rows = readings.withColumn("date", F.to_date("ts_utc"))
     rows = join_null_safe(rows, touched, SERIES + ["date"], "left_semi").drop("date")
     return daily_stats(rows)
 
@@ -263,3 +268,18 @@ def ingest_requests(spark: SparkSession, tables: str, table_path: str) -> tuple[
     _, offered = _offered(spark, tables, requested_stamps(spark, tables))
     months = store.upsert_readings(spark, table_path, offered, ["file_order", "col_idx", "row_idx"])
     return status, months
+
+
+def refresh_daily_stats_table(spark: SparkSession, stats_path: str, readings: DataFrame, offered: DataFrame) -> DataFrame:
+    """Recompute daily statistics only for the series and dates ``offered`` touched, and store them.
+
+    The stored statistics table at ``stats_path`` is partitioned by month of
+    the date; only the touched months are read and rewritten, and within them
+    only the touched (series, date) rows are replaced.  Returns the fresh rows.
+    """
+    fresh = touched_daily_stats(readings, offered).withColumn("stats_month", F.date_format("date", "yyyy-MM"))
+    fresh = session.cut(fresh)
+    touched = offered.select(*SERIES, F.to_date("ts_utc").alias("date")).distinct()
+    touched = touched.withColumn("stats_month", F.date_format("date", "yyyy-MM"))
+    store.replace_rows(spark, stats_path, fresh, SERIES + ["date"], "stats_month", touched)
+    return fresh.drop("stats_month")

@@ -105,3 +105,48 @@ def test_ingest_mailbox_modes(spark, tiny, scratch):
     cycle.start_table(spark, tiny, other)
     cycle.ingest_mailbox(spark, tiny, other, f"{scratch}/a", f"{scratch}/l", requests=True)
     assert _bag(store.read_readings(spark, other)) == _bag(ingest_jobs.run_ingest_requested_pairs(spark, tiny))
+
+
+def test_stored_daily_stats_refresh_only_touched_rows(spark, tiny, scratch):
+    from sheetseries.operators.stats import daily_stats
+
+    stats_path = f"{scratch}/daily"
+    stored = read_table(spark, tiny, "stored_readings")
+    base = daily_stats(stored).withColumn("stats_month", F.date_format("date", "yyyy-MM"))
+    base.write.partitionBy("stats_month").parquet(stats_path)
+    _, _, offered = ingest_jobs.archive_offered(spark, read_table(spark, tiny, "report_archive"))
+    merged = ingest_jobs.run_ingest_report_files(spark, tiny)
+    fresh = ingest_jobs.refresh_daily_stats_table(spark, stats_path, merged, offered)
+    assert fresh.count() > 0
+    table = spark.read.parquet(stats_path).drop("stats_month")
+    assert _bag(table.select(sorted(table.columns))) == _bag(daily_stats(merged).select(sorted(table.columns)))
+
+
+def test_quarantine_splits_breaking_rows(spark, scratch):
+    from sheetseries.operators.readings import quarantine_readings
+    from sheetseries.schemas import READINGS
+
+    ts = dt.datetime(2026, 1, 1, 1, 30)
+    rows = [("C", None, "LIVE", "cpu", ts, 1.0, "<m>", None, "Live "),
+            ("C", None, "LIVE", "cpu", ts, 2.0, "<m>", None, "Live "),
+            ("C", " ", "FED", "mem", ts, 3.0, "<m>", None, "fed"),
+            ("C", "R", "MIG", "io", ts, 4.0, None, None, "MIG")]
+    df = spark.createDataFrame(rows, READINGS)
+    clean = quarantine_readings(df, f"{scratch}/quarantine")
+    assert clean.count() == 0
+    reasons = {r.parameter + str(r.value): r.reasons for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    assert reasons == {"cpu1.0": ["duplicate_key"], "cpu2.0": ["duplicate_key"], "mem3.0": ["blank_region"],
+                       "io4.0": ["null_field"]}
+
+
+def test_registry_documents_round_trip(spark):
+    import json
+
+    from sheetseries.sources.registry import registry_documents, scan_registry
+
+    # Made-up registry entries for the test.
+    rows = [("A", json.dumps({"sender": "a@x", "regions": {"EU": "eu@x"}})), ("B", json.dumps(["R1", "R2"])),
+            ("C", "{}"), ("D", json.dumps({"regions": ["L1"]}))]
+    flat = scan_registry(spark.createDataFrame(rows, "client string, entry string"))
+    again = scan_registry(registry_documents(flat))
+    assert _bag(again) == _bag(flat)
