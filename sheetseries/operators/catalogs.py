@@ -45,7 +45,7 @@ def auto_cycle_board(readings: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference SQL over the input tables (views named after them), used by the tests.
+# The same results stated in DuckDB SQL over the input tables (views named after them), for the tests.
 SCOPE_CATALOG_SQL = r"""
 SELECT DISTINCT client, coalesce(region, '') AS region, workspace FROM stored_readings
 WHERE NOT regexp_matches(coalesce(client, ''), '^\s*$') AND NOT regexp_matches(coalesce(workspace, ''), '^\s*$')

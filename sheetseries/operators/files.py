@@ -140,7 +140,7 @@ def workspace_sheets(cells: DataFrame, workspace: str) -> DataFrame:
     return files.select("file_id", F.coalesce(F.col("named_idx"), F.lit(0)).alias("sheet_idx"))
 
 
-# DuckDB reference SQL over the input tables (views named after them), used by the tests.
+# The same results stated in DuckDB SQL over the input tables (views named after them), for the tests.
 LATEST_ARCHIVE_FILES_SQL = r"""
 WITH f AS (
   SELECT split_part(path, '/', 2) AS client,

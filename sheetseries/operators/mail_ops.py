@@ -243,7 +243,7 @@ def scanned_identified(mail: DataFrame, now: dt.datetime | None, hours: int | No
     return with_first_spreadsheet(with_identity(scan_mailbox(mail, now, hours)))
 
 
-# DuckDB reference SQL over the input tables (views named after them), used by the tests.
+# The same results stated in DuckDB SQL over the input tables (views named after them), for the tests.
 _LATEST_EXPORT_SQL = """
 SELECT * FROM mail_items QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY exported_at DESC) = 1"""
 _SENDER_SQL = r"""coalesce(

@@ -1,4 +1,4 @@
-"""Mail and archive queries against DuckDB reference SQL, on the regular and the odd tables."""
+"""Mail and archive queries against the same results stated in DuckDB SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -22,6 +22,6 @@ SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(tables_dir(s))]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_duckdb_sql(spark, scale, job, sql):
     tables = tables_dir(scale)
     assert assert_same(job(spark, tables), tables, sql) > 0
