@@ -26,7 +26,11 @@ def ingest_audit(
     out = join_null_safe(subscriptions.select("client", "region", "sender"), pick, ["client", "region"], "left")
     present = files.select("file_id").distinct().withColumn("__present", F.lit(True))
     failed = cells.where(F.col("error").isNotNull()).select("file_id").distinct().withColumn("__failed", F.lit(True))
-    counts = offered.groupBy("client", "region", "file_id").agg(F.count(F.lit(1)).alias("__rows"))
+    # Offered readings carry the pair as typed in the subscription when it is known.
+    pair_region = F.col("sub_region") if "sub_region" in offered.columns else F.col("region")
+    counts = offered.groupBy("client", pair_region.alias("region"), "file_id").agg(
+        F.count(F.lit(1)).alias("__rows")
+    )
     out = out.join(present, "file_id", "left").join(failed, "file_id", "left")
     out = join_null_safe(out, counts, ["client", "region", "file_id"], "left")
     outcome = (

@@ -78,6 +78,7 @@ def cycle_stamps(spark: SparkSession, tables: str, now: dt.datetime = DEFAULT_NO
         F.col("received").alias("received_utc"),
         F.struct("received", "best_key", "client", "region").alias("file_order"),
         "entry_id", "name",
+        F.col("region").alias("sub_region"),
     )
 
 
