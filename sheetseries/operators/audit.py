@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .joins import join_null_safe
@@ -41,13 +41,14 @@ def ingest_audit(
         .otherwise("success")
     )
     rows = F.when(F.col("outcome") == "success", F.coalesce("__rows", F.lit(0))).otherwise(0).cast("bigint")
-    out = out.withColumn("outcome", outcome).withColumn("rows", rows).withColumn("__one", F.lit(1))
-    # Cycle totals are one aggregated row, joined back on a constant key.
-    totals = out.groupBy("__one").agg(
-        F.count(F.when(F.col("outcome") == "success", 1)).alias("successes"),
-        F.count(F.lit(1)).alias("total"),
+    out = out.withColumn("outcome", outcome).withColumn("rows", rows)
+    # One row per subscription (registry-sized), so the cycle totals are a window over all of them.
+    cycle = Window.partitionBy()
+    return (
+        out.withColumn("successes", F.count(F.when(F.col("outcome") == "success", 1)).over(cycle))
+        .withColumn("total", F.count(F.lit(1)).over(cycle))
+        .select("client", "region", "outcome", "rows", "successes", "total")
     )
-    return out.join(totals, "__one").select("client", "region", "outcome", "rows", "successes", "total")
 
 
 def append_ingest_log(outcomes: DataFrame, chosen: DataFrame, path: str, created_at: dt.datetime) -> None:

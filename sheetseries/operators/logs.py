@@ -48,9 +48,11 @@ def select_log_sheets(cells: DataFrame, hints: Sequence[str] = DEFAULT_HINTS) ->
     """
     ok = decoded(cells)
     sheets = ok.select("file_id", "sheet_idx", "sheet_name").distinct()
-    hint_df = sheets.sparkSession.createDataFrame([(h,) for h in hints], "hint string")
-    # The hint list is a fixed handful of strings, so broadcasting it is bounded.
-    matched = sheets.join(F.broadcast(hint_df), F.contains(F.lower("sheet_name"), F.lower("hint")))
+    hint_list = F.array(*[F.lit(h) for h in hints])
+    matched = sheets.select(
+        "file_id", "sheet_idx", "sheet_name",
+        F.explode(F.filter(hint_list, lambda h: F.contains(F.lower("sheet_name"), F.lower(h)))).alias("hint"),
+    )
     chosen = matched.groupBy("file_id", "hint").agg(F.min("sheet_idx").alias("sheet_idx"))
     chosen = chosen.join(sheets, ["file_id", "sheet_idx"])
     with_rows = ok.where(F.col("row_idx") >= 1).select("file_id", "sheet_idx").distinct()

@@ -40,7 +40,8 @@ def run_list_sheets(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_sheet_grid(spark: SparkSession, tables: str) -> DataFrame:
     """Raw grid of every decoded attachment's first sheet."""
-    return file_ops.sheet_grid(attachment_cells(spark, tables))
+    # The cells feed two branches (sheet choice and grid); decode them once.
+    return file_ops.sheet_grid(session.cut(attachment_cells(spark, tables)))
 
 
 def run_parse_time_headers(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,7 +62,7 @@ def run_workspace_sheet(spark: SparkSession, tables: str, workspace: str = "LIVE
     latest = file_ops.latest_archive_files(archive).withColumn("file_id", F.xxhash64("path"))
     listing = archive.select("path", "content").join(latest.select("path", "file_id"), "path")
     name = F.regexp_extract("path", r"[^/]*$", 0)
-    cells = decode_cells(listing.select("file_id", name.alias("name"), "content"))
+    cells = session.cut(decode_cells(listing.select("file_id", name.alias("name"), "content")))
     chosen = file_ops.workspace_sheets(cells, workspace).join(
         latest.select("file_id", "client", "region", "path"), "file_id"
     )

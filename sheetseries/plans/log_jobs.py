@@ -19,7 +19,8 @@ def log_cells(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _chosen(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    cells = log_cells(spark, tables)
+    # Sheet choice and the per-sheet steps all read the cells; decode them once.
+    cells = session.cut(log_cells(spark, tables))
     return cells, logs.select_log_sheets(cells)
 
 
