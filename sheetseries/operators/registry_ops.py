@@ -151,7 +151,6 @@ def apply_registry_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
     base = parse_entries(entries)
     init = base.select(
         F.col("client").alias("key"),
-        F.lit(True).alias("init_exists"),
         (F.col("obj").isNotNull() & ~F.col("empty")).alias("init_obj"),
         (F.col("obj").isNotNull() & F.col("regions_obj").isNotNull()).alias("init_regions_obj"),
     )
@@ -182,13 +181,11 @@ def apply_registry_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
         "put_before", F.max(F.when(is_put, F.col("seq"))).over(before)
     )
     put_after_dc = F.col("put_before") > F.coalesce(F.col("dc_before"), F.lit(-1).cast("bigint"))
-    untouched = F.col("dc_before").isNull() & F.col("put_before").isNull()
     obj_before = put_after_dc | (F.col("dc_before").isNull() & F.coalesce(F.col("init_obj"), F.lit(False)))
     regions_obj_before = put_after_dc | (
         F.col("dc_before").isNull() & F.coalesce(F.col("init_regions_obj"), F.lit(False))
     )
     e = e.withColumn("obj_before", obj_before).withColumn("regions_obj_before", regions_obj_before)
-    e = e.withColumn("untouched", untouched)
 
     # Region reset: everything that leaves the regions map empty at once.
     resets = (
@@ -236,7 +233,7 @@ def apply_registry_edits(entries: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
     # Region rows: the initial ones unless a reset happened, overridden by the last region edit after it.
-    reset = keys.select("key", "reset_seq", "exists")
+    reset = keys.select("key", "reset_seq")
     base_regions = (
         flat0.where(F.col("region").isNotNull())
         .withColumnRenamed("client", "key")
