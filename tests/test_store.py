@@ -150,3 +150,19 @@ def test_registry_documents_round_trip(spark):
     flat = scan_registry(spark.createDataFrame(rows, "client string, entry string"))
     again = scan_registry(registry_documents(flat))
     assert _bag(again) == _bag(flat)
+
+
+def test_archive_folder_stream_ingests_filed_reports(spark, small, scratch):
+    table, archive = f"{scratch}/readings", f"{scratch}/archive"
+    cycle.start_table(spark, small, table)
+    result = cycle.fetch_cycle(spark, small, table, archive, f"{scratch}/log")
+    assert result.audit.where("outcome = 'success'").count() > 0
+    folder_table = f"{scratch}/from_folder"
+    cycle.start_table(spark, small, folder_table)
+    q = streams.start_archive_folder_stream(spark, archive, folder_table, f"{scratch}/ckpt")
+    q.awaitTermination()
+    before = _bag(read_table(spark, small, "stored_readings"))
+    after = _bag(store.read_readings(spark, folder_table))
+    changed = {(row[0], row[1]) for row in (after - before)}
+    filed = {(r.client, r.region) for r in result.audit.where("outcome = 'success' AND rows > 0").collect()}
+    assert changed and changed <= filed
