@@ -69,6 +69,10 @@ def test_plan_shape(spark, small):
     plan = daily._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<client:string,region:string,workspace:string,parameter:string,ts_utc:timestamp,value:double>" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+    # Picks of a value with its time aggregate map-side before the shuffle, so hot series are safe.
+    assert "partial_min(CASE WHEN isnotnull(value" in plan and "partial_try_sum" in plan
+    chosen = mail_jobs.run_latest_report_per_subscription(spark, small)
+    assert "partial_min(struct(" in chosen._jdf.queryExecution().executedPlan().toString()
     unpivot = ingest_jobs.run_unpivot_reports(spark, small)
     plan = unpivot._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 1 and "BatchEvalPython" not in plan
