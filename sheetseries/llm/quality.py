@@ -119,24 +119,27 @@ def perplexity(spark: SparkSession, model: np.ndarray) -> Column:
     return F.arrow_udf(score, "double").asNondeterministic()("text")  # so that a later filter does not run it twice
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.998) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.998, slack: float = 1.1, least: int = 50) -> DataFrame:
     """Add perplexity, threshold and accepted to ``docs`` (doc_id, text, lang), trained on those in ``trusted_ids`` (doc_id).
 
-    A language's threshold is the perplexity that ``quantile`` of its trusted documents stay under; a
-    language without trusted documents takes the highest, and null is a language of its own.  Documents up to
-    the threshold are accepted.  Null and empty texts have no perplexity and are not accepted.  Without
-    any trusted document all other texts are.  ``docs`` keeps its rows and columns, but for columns with
-    the three names, which are replaced.  The number of languages must be small.
+    The model learns from three quarters of the trusted documents.  The others show what good text it
+    has not seen looks like: a language's threshold is ``slack`` times the perplexity that ``quantile`` of
+    them stay under.  Languages with fewer than ``least`` of them take the highest threshold of all; null is a
+    language of its own.  Documents up to the threshold are accepted.  Null and empty texts have no
+    perplexity and are not accepted.  Without any trusted document all other texts are.  ``docs`` keeps its
+    rows and columns, but for columns with the three names, which are replaced.  The number of
+    languages must be small.
     """
-    trusted_ids = trusted_ids.select("doc_id").distinct()
-    model = train(docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi"))
+    trusted = trusted_ids.select("doc_id").distinct().withColumn("shown", F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0)
+    model = train(docs.select("doc_id", "text").join(trusted.filter("shown"), "doc_id", "left_semi"))
     score = perplexity(docs.sparkSession, model)
-    limits = {r.lang: r.threshold for r in (
-        docs.select("doc_id", "lang", score.alias("perplexity")).join(trusted_ids, "doc_id", "left_semi").groupBy("lang")
-        .agg(F.percentile_approx("perplexity", quantile).alias("threshold")).filter("threshold is not null").collect())}
-    threshold = F.lit(max(limits.values(), default=float("inf")))
-    for lang, limit in limits.items():
-        threshold = F.when(F.col("lang").eqNullSafe(F.lit(lang)), limit).otherwise(threshold)
+    limits = (docs.select("doc_id", "lang", score.alias("perplexity")).join(trusted.filter("not shown"), "doc_id", "left_semi")
+              .filter("perplexity is not null").groupBy("lang")
+              .agg(F.count("*").alias("n"), (slack * F.percentile_approx("perplexity", quantile)).alias("threshold")).collect())
+    threshold = F.lit(max((r.threshold for r in limits), default=float("inf")))
+    for row in limits:
+        if row.n >= least:
+            threshold = F.when(F.col("lang").eqNullSafe(F.lit(row.lang)), row.threshold).otherwise(threshold)
     return docs.withColumn("perplexity", score).withColumn("threshold", threshold).withColumn(
         "accepted", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
 
