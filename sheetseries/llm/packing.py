@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import prepare, run_dir
 from .corpus import read_corpus
-from .tokens import TextEncoder, default_tokenizer, load_vocabulary
+from .tokens import default_tokenizer, load_vocabulary, shared_encoder
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
@@ -149,7 +149,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataF
     vocabulary, _ = load_vocabulary(tokenizer)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(vocabulary), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(vocabulary), np.array([end_id], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []

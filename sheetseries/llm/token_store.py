@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import prepare, run_dir
 from .corpus import read_corpus
-from .tokens import TextEncoder, default_tokenizer, load_vocabulary
+from .tokens import default_tokenizer, load_vocabulary, shared_encoder
 
 BLOCK_SCHEMA = "shard int, first long, n_ids long, width int, doc_ids array<long>, ends array<long>, packed binary"
 
@@ -51,7 +52,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
     width = max(size - 1, end_id).bit_length()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(vocabulary), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(vocabulary), np.array([end_id], "<u4").tobytes()
         shard, first = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         ends: list[int] = []
@@ -80,17 +81,18 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, b
      .mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(path))
 
 
-def _with_base(blocks: DataFrame) -> DataFrame:
-    """Add ``base``, the number of ids in all earlier shards.  One row a shard is ranked, no more."""
-    sizes = blocks.groupBy("shard").agg(F.sum("n_ids").alias("ids"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select("shard", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("base"))
-    return blocks.join(bases, "shard")
+def _shard_starts(blocks: DataFrame) -> dict[int, int]:
+    """The number of ids before each shard, from one number a shard."""
+    sizes = blocks.groupBy("shard").agg(F.sum("n_ids").alias("ids")).orderBy("shard").collect()
+    return dict(zip((r.shard for r in sizes), accumulate((r.ids for r in sizes), initial=0)))
 
 
 def token_digests(spark: SparkSession, path: str) -> DataFrame:
     """Read every block back: each document's place in the store, its length, and its ids' CRC-32."""
 
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
+    starts_of = _shard_starts(blocks)
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -98,21 +100,24 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
                 starts = [0, *row["ends"][:-1]]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(row["doc_ids"], pa.int64()),
-                    pa.array([row["base"] + row["first"] + s for s in starts], pa.int64()),
+                    pa.array([starts_of[row["shard"]] + row["first"] + s for s in starts], pa.int64()),
                     pa.array([e - s for s, e in zip(starts, row["ends"])], pa.int64()),
                     pa.array([zlib.crc32(ids[s:e].tobytes()) for s, e in zip(starts, row["ends"])], pa.int64()),
                 ], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return _with_base(spark.read.schema(BLOCK_SCHEMA).parquet(path)).mapInArrow(
-        digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return blocks.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def read_span(spark: SparkSession, path: str, start: int, length: int) -> np.ndarray:
     """The ids at positions ``start`` to ``start + length`` of the whole store: only the blocks that hold them are read."""
-    blocks = _with_base(spark.read.schema(BLOCK_SCHEMA).parquet(path)).withColumn("at", F.col("base") + F.col("first"))
-    rows = (blocks.filter((F.col("at") < start + length) & (F.col("at") + F.col("n_ids") > start))
-            .select("at", "n_ids", "width", "packed").orderBy("at").collect())
-    parts = [unpack(r.packed, r.width, max(0, start - r.at), min(r.n_ids, start + length - r.at)) for r in rows]
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
+    parts = []
+    for shard, base in _shard_starts(blocks).items():
+        at = start - base
+        rows = blocks.filter((F.col("shard") == shard) & (F.col("first") < at + length) & (F.col("first") + F.col("n_ids") > at))
+        if at + length > 0:
+            parts += [unpack(r.packed, r.width, max(0, at - r.first), min(r.n_ids, at + length - r.first))
+                      for r in rows.orderBy("first").collect()]
     return np.concatenate(parts) if parts else np.zeros(0, "<u4")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 
@@ -52,6 +53,12 @@ class TextEncoder:
         return self._encode(first) + b"".join(map(self._words.__getitem__, rest))
 
 
+@functools.lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> TextEncoder:
+    """One encoder for all tasks of a Python process, so that they share the words it remembers."""
+    return TextEncoder(vocabulary)
+
+
 class _Words(dict):
     """Ids by word, without the space before it."""
 
