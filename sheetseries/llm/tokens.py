@@ -5,13 +5,19 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: A single space between two other characters.  Byte-level splitting always starts a new piece there.
 _GAP = re.compile(r" (?<=\S )(?=\S)")
-_MARKS = ".,;:!?"
+#: ASCII marks without the apostrophe, which can begin a piece of letters.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Byte-level models know bytes by printable characters: the others, in order, by those from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(_BYTE_NAMES[ord(" ")])
 
 
 def default_tokenizer() -> str:
@@ -41,11 +47,17 @@ class TextEncoder:
         kind = self._tokenizer.pre_tokenizer
         self._by_word = isinstance(kind, pre_tokenizers.ByteLevel) and kind.use_regex \
             and not kind.add_prefix_space and self._tokenizer.normalizer is None
-        self._words = _Words(self._encode, remember)
+        self._words = _Words(self._encode, self._encode_letters, remember)
+        self._model = self._tokenizer.model
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _encode_letters(self, word: str) -> bytes:
+        """A space and letters are one piece, so the model can have it at once."""
+        piece = f"{_SPACE}{word}" if word.isascii() else f" {word}".encode().decode("latin-1").translate(_BYTE_NAMES)
+        return b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(piece)])
+
     def encode(self, text: str) -> bytes:
         if not self._by_word:
             return self._encode(text)
@@ -62,14 +74,17 @@ def shared_encoder(vocabulary: str) -> TextEncoder:
 class _Words(dict):
     """Ids by word, without the space before it."""
 
-    def __init__(self, encode, remember: int) -> None:
+    def __init__(self, encode: Callable[[str], bytes], encode_letters: Callable[[str], bytes], remember: int) -> None:
         super().__init__()
-        self._encode, self._remember = encode, remember
+        self._encode, self._encode_letters, self._remember = encode, encode_letters, remember
+        self._encode_marks = functools.lru_cache(10_000)(encode)
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_MARKS)
-        if stem != word and stem[-1:].isalpha():  # marks after a letter are always a piece of their own
-            ids = self[stem] + self._encode(word[len(stem):])
+        if word.isalpha():
+            ids = self._encode_letters(word)
+        elif stem != word and stem[-1:].isalpha():  # marks after a letter are always a piece of their own
+            ids = self[stem] + self._encode_marks(word[len(stem):])
         else:
             ids = self._encode(" " + word)
         if len(word) <= 40:
