@@ -131,7 +131,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     languages must be small.
     """
     trusted = trusted_ids.select("doc_id").distinct().withColumn("shown", F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0)
-    model = train(docs.select("doc_id", "text").join(trusted.filter("shown"), "doc_id", "left_semi"))
+    # Merged at every size: the ids grow with the corpus, so they are never sent to all tasks.
+    model = train(docs.select("doc_id", "text").join(trusted.filter("shown").hint("merge"), "doc_id", "left_semi"))
     score = perplexity(docs.sparkSession, model)
     limits = (docs.select("doc_id", "lang", score.alias("perplexity")).join(trusted.filter("not shown"), "doc_id", "left_semi")
               .filter("perplexity is not null").groupBy("lang")
