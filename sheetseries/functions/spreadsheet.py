@@ -12,29 +12,22 @@ sheet is ``(sheet_idx, sheet_name, None, None, None, None)``.
 from __future__ import annotations
 
 import csv
-import datetime as dt
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 Cell = tuple[int, str, "int | None", "int | None", "str | None", "str | None"]
 
-# Refuse archives that would unpack beyond this many bytes (zip bombs).
-MAX_UNPACKED_BYTES = 512 * 1024 * 1024
-
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_STRICT = b"http://purl.oclc.org/ooxml"
 _REF = re.compile(r"^([A-Za-z]+)([0-9]+)$")
 
-# Built-in number formats that display dates or times.
-_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
-_DATE_CODE = re.compile(r"(?i)(?<![\\\"])[dmyhs]")
-
-
 class DecodeError(Exception):
     """The file cannot be read as a workbook or CSV."""
 
@@ -78,37 +71,6 @@ def _read(z: zipfile.ZipFile, name: str) -> bytes | None:
         return None
 
 
-def _date_styles(z: zipfile.ZipFile) -> tuple[set[int], bool]:
-    """Indexes of cell styles that format numbers as dates, and whether the 1904 epoch is used."""
-    data = _read(z, "xl/styles.xml")
-    styles: set[int] = set()
-    if data:
-        root = ET.fromstring(data)
-        custom = {}
-        fmts = root.find(f"{_MAIN}numFmts")
-        if fmts is not None:
-            for f in fmts:
-                code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", f.get("formatCode", ""))
-                custom[int(f.get("numFmtId", "0"))] = bool(_DATE_CODE.search(code))
-        xfs = root.find(f"{_MAIN}cellXfs")
-        if xfs is not None:
-            for i, xf in enumerate(xfs):
-                fid = int(xf.get("numFmtId", "0"))
-                if fid in _DATE_FORMAT_IDS or custom.get(fid, False):
-                    styles.add(i)
-    wb = _read(z, "xl/workbook.xml") or b""
-    date1904 = b"date1904=\"1\"" in wb or b"date1904=\"true\"" in wb
-    return styles, date1904
-
-
-def _serial_to_iso(serial: float, date1904: bool) -> str:
-    epoch = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
-    value = epoch + dt.timedelta(days=serial)
-    if value.time() == dt.time(0):
-        return value.date().isoformat()
-    return value.isoformat(sep=" ", timespec="seconds")
-
-
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     """The shared string table, streamed so a large table is never held as one XML tree."""
     if "xl/sharedStrings.xml" not in z.NameToInfo:
@@ -150,16 +112,28 @@ def _sheets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
+def _usual_names(z: zipfile.ZipFile) -> zipfile.ZipFile:
+    """A workbook saved as Strict Open XML, with the namespaces that other workbooks use."""
+    if _STRICT not in (_read(z, "xl/workbook.xml") or b""):
+        return z
+    copy = io.BytesIO()
+    with zipfile.ZipFile(copy, "w") as out:
+        for part in z.namelist():
+            data = z.read(part).replace(_STRICT + b"/spreadsheetml/main", _MAIN[1:-1].encode())
+            out.writestr(part, data.replace(_STRICT + b"/officeDocument/relationships", _REL[1:-1].encode()))
+    return zipfile.ZipFile(copy)
+
+
 def decode_xlsx(content: bytes) -> Iterator[Cell]:
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
     except (zipfile.BadZipFile, OSError, ValueError) as exc:
         raise DecodeError(f"not a zip archive: {exc}") from None
-    if sum(i.file_size for i in z.infolist()) > MAX_UNPACKED_BYTES:
-        raise DecodeError("workbook unpacks beyond the size limit")
-    shared = _shared_strings(z)
-    date_styles, date1904 = _date_styles(z)
-    for sheet_idx, (name, part) in enumerate(_sheets(z)):
+    z = _usual_names(z)
+    shared, sheets = _shared_strings(z), _sheets(z)
+    if not sheets:
+        raise DecodeError("the workbook has no sheets")
+    for sheet_idx, (name, part) in enumerate(sheets):
         if part not in z.NameToInfo:
             raise DecodeError(f"sheet part {part} is missing")
         emitted = False
@@ -195,12 +169,6 @@ def decode_xlsx(content: bytes) -> Iterator[Cell]:
                     text, kind = raw, "date"
                 else:
                     text, kind = raw, "number"
-                    style = c.get("s")
-                    if raw is not None and style is not None and int(style) in date_styles:
-                        try:
-                            text, kind = _serial_to_iso(float(raw), date1904), "date"
-                        except (ValueError, OverflowError):
-                            pass
                 if text is None or text == "":
                     continue
                 emitted = True
@@ -215,6 +183,7 @@ def decode_csv(content: bytes) -> Iterator[Cell]:
         text = content.decode("utf-8-sig")
     except UnicodeDecodeError as exc:
         raise DecodeError(f"not UTF-8 text: {exc}") from None
+    csv.field_size_limit(sys.maxsize)  # fields may be of any length
     emitted = False
     for row_idx, record in enumerate(csv.reader(io.StringIO(text, newline=""))):
         for col_idx, field in enumerate(record):

@@ -227,8 +227,9 @@ def run_refresh_touched_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 def touched_daily_stats(readings: DataFrame, offered: DataFrame) -> DataFrame:
     """Daily statistics of ``readings`` restricted to the (series, date) pairs ``offered`` touched."""
-    touched = offered.select(*SERIES, F.to_date("ts_utc").alias("date")).distinct()
-    rows = readings.withColumn("date", F.to_date("ts_utc"))
+    region = blank_to_null("region")  # a blank region is none, as in the statistics themselves
+    touched = offered.withColumn("region", region).select(*SERIES, F.to_date("ts_utc").alias("date")).distinct()
+    rows = readings.withColumn("region", region).withColumn("date", F.to_date("ts_utc"))
     rows = join_null_safe(rows, touched, SERIES + ["date"], "left_semi").drop("date")
     return daily_stats(rows)
 

@@ -57,7 +57,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 cells = list(decode_file(names[i], contents[i].as_py()))
             except Exception as exc:  # any unreadable file becomes an error row
                 cells = None
-                error = f"{type(exc).__name__}: {exc}"[:500] or "undecodable"
+                error = f"{type(exc).__name__}: {exc}"
             if cells is None:
                 row = (file_id, None, None, None, None, None, None, error)
                 for name, value in zip(_ARROW_CELLS.names, row):
