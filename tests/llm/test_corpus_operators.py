@@ -195,3 +195,19 @@ def test_main_text_of_unseen_layouts():
         wrong, total = wrong + (main_text.main_texts(labeller, [plain], hasher)[0] != "\n".join(want)), total + 1
     assert wrong <= 0.2 * total
     assert main_text.main_texts(labeller, [None, "", "<p"], hasher)[:2] == ["", ""]
+
+
+def test_empty_tables(spark, scratch):
+    docs = documents(spark, [])
+    ids, items = docs.select("doc_id"), spark.createDataFrame([], "item_id long, text string")
+    token_store.write_token_store(docs, f"{scratch}/s", tokens.default_tokenizer(), 2)
+    results = [
+        token_store.token_digests(spark, f"{scratch}/s"), packing.pack_documents(docs, tokens.default_tokenizer()),
+        decontaminate.contamination(docs, items), near_duplicates.near_duplicates(docs), language.identify_languages(docs),
+        quality.judge_quality(docs, ids), url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string")),
+        main_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")),
+        neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)),
+        licences.find_licences(docs, spark.createDataFrame([], "licence string, text string"))]
+    assert [r.count() for r in results] == [0] * len(results)
+    some = documents(spark, ["a text"])
+    assert decontaminate.contamination(some, items).first().contaminated is False and quality.judge_quality(some, ids).first().accepted
