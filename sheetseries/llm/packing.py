@@ -114,8 +114,8 @@ def few_size_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> l
     return [(patterns[:, k].round().astype(int), int(use[k])) for k in range(n) if use[k] > 0]
 
 
-def grouped_plan(histogram: dict[int, int], size: int, groups: int, large: float) -> Plan:
-    """Plan by few sizes: round large lengths up, combine the sizes, substitute real pieces, best-fit the rest.
+def plan_sequences(histogram: dict[int, int], size: int, groups: int = 200, large: float = 0.4) -> Plan:
+    """Plan by few sizes for ``histogram`` (pieces by length): round large lengths up, combine the sizes, substitute real pieces, best-fit the rest.
 
     Lengths over ``large`` of a sequence are cut, in order, into ``groups`` groups with about equally
     many pieces, and count as their group's longest while the best combinations are sought.
@@ -134,16 +134,6 @@ def grouped_plan(histogram: dict[int, int], size: int, groups: int, large: float
     return plan
 
 
-def plan_sequences(histogram: dict[int, int], size: int, groups: int = 48, large: float = 1 / 4) -> Plan:
-    """The grouped plan for ``histogram`` (pieces by length), or plain best fit where that needs fewer sequences.
-
-    Rounding up costs more than it saves when few small pieces are there to fill the gaps.
-    """
-    plain = Plan(histogram, size)
-    plain.best_fit()
-    return min(grouped_plan(histogram, size, groups, large), plain, key=lambda p: p.sequences)
-
-
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame:
     """Encode each document once, cut it, and number the pieces of each length within the task."""
     vocabulary, _ = load_vocabulary(tokenizer)
