@@ -27,10 +27,17 @@ def _carried(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "lang", F.struct("*").alias("row"))
 
 
+def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """``docs`` but for the ids in ``dropped``, which become a table first, so that Spark knows how few they are."""
+    path = run_dir(docs.sparkSession, name)
+    dropped.select(F.col("doc_id").alias("id")).distinct().write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), F.col("doc_id").eqNullSafe(F.col("id")), "left_anti")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that a model of good documents predicts badly, and empty ones."""
     trusted = trusted_documents(read_corpus(spark, tables, "labels"))
-    return judge_quality(_carried(docs), trusted).filter("accepted").select("row.*")
+    return _without(docs, judge_quality(docs, trusted).filter("not accepted"), "rejected")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -40,9 +47,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the smallest id of each group whose runs of five words agree to 80 %."""
-    path = run_dir(spark, "dropped")  # as a table, Spark knows how small it is
-    near_duplicates(docs).filter("not kept").select("doc_id").distinct().write.parquet(path)
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, near_duplicates(docs).filter("not kept"), "copies")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

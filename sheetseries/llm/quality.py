@@ -1,14 +1,14 @@
 """Judge documents by how well a language model of trusted text predicts them.
 
-The model sees characters, folded to 64 symbols, and predicts each from the three before it: an
-interpolated Kneser-Ney model with three discounts.  Spark counts the four-symbol runs of all
-trusted text.  There are at most 64**4 different runs however large the corpus is, so the
-finished model is a table of fixed size that every task can hold.
+The model predicts each word from the one before it: an interpolated Kneser-Ney model with three
+discounts, whose counts stay in Spark tables at every step.  The log probability of a text is a sum
+with one term for each of its words and word pairs, so the finished model is a table of terms by
+hash, and a join with the words and pairs of all documents gives every document's perplexity.
 """
 
 from __future__ import annotations
 
-import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,133 +16,165 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import prepare
-from .corpus import read_corpus
+from ..session import prepare, run_dir
+from .corpus import WordHasher, mixed, read_corpus
 
-ORDER, SYMBOLS = 4, 64
-_NEW_LINE = 53
+#: Words are runs of letters and digits, and of all characters beyond ASCII.
+SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
+#: The terms of so many most common words and pairs go to every task, so that no join meets a hot key.
+COMMON = 1 << 16
+START, END = np.uint64(1), np.uint64(2)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-@functools.cache
-def _symbol_table() -> np.ndarray:
-    """The symbol of every code point: a-z, A-Z, line end, digit, full stop, comma, other mark, other letters, space."""
-    table = np.full(0x110000, 57, np.uint8)
-    other = np.array([c for c in range(128, 0x110000) if chr(c).isalpha()])
-    table[other] = 58 + other % 6
-    table[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    table[ord("A") : ord("Z") + 1] = np.arange(27, 53)
-    table[ord("0") : ord("9") + 1] = 54
-    table[[ord(" "), ord("\n"), ord("."), ord(",")]] = 0, _NEW_LINE, 55, 56
-    return table
+def word_sequence(hasher: WordHasher, text: str | None) -> np.ndarray:
+    """Hashes of the words between a start and an end mark; null has no words."""
+    return np.concatenate([[START], hasher.hashes((text or "").encode("utf-8", "replace")), [END]])
 
 
-def symbol_runs(text: str) -> np.ndarray:
-    """For each character, its symbol and the three before it as one number; a text starts after a line end."""
-    symbols = np.full(len(text) + ORDER - 1, _NEW_LINE, np.int32)
-    symbols[ORDER - 1 :] = _symbol_table()[np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")]
-    runs = np.zeros(len(text), np.int32)
-    for k in range(ORDER):
-        runs = runs * SYMBOLS + symbols[k : k + len(text)]
-    return runs
+def pair_keys(words: np.ndarray) -> np.ndarray:
+    """A hash for each word and the one after it."""
+    return mixed(words[:-1] * _FACTOR + words[1:])
 
 
-def _smooth(counts: np.ndarray, lower: np.ndarray, discounts: np.ndarray) -> np.ndarray:
-    """Discounted counts by context, the freed mass shared out as the shorter context predicts."""
-    total = counts.sum(1, keepdims=True)
-    off = discounts[np.minimum(counts, 3)]
-    share = np.where(total > 0, off.sum(1, keepdims=True) / np.maximum(total, 1), 1)
-    return np.maximum(counts - off, 0) / np.maximum(total, 1) + share * lower
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What runs seen once, twice and more often give up."""
-    one, two, three, four = (max(1, int(np.count_nonzero(counts == k))) for k in (1, 2, 3, 4))
-    ratio = one / (one + 2 * two)
-    return np.clip([0, 1 - 2 * ratio * two / one, 2 - 3 * ratio * three / two, 3 - 4 * ratio * four / three], 0, [0, 1, 2, 3])
-
-
-def kneser_ney(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The log probability of every run's last symbol after the others, from the counts of the runs seen."""
-    top = np.zeros(SYMBOLS**ORDER, np.int32)
-    top[runs] = np.minimum(counts, np.iinfo(np.int32).max)
-    levels = [top]
-    while len(levels[0]) > SYMBOLS:  # shorter runs count the different symbols seen before them
-        longer = levels[0].reshape(SYMBOLS, -1)
-        levels.insert(0, sum((longer[k] > 0).astype(np.int32) for k in range(SYMBOLS)))
-    chance = np.full((1, SYMBOLS), 1 / SYMBOLS)
-    for level in levels[:-1]:
-        contexts = level.reshape(-1, SYMBOLS)
-        chance = _smooth(contexts, np.tile(chance, (len(contexts) // len(chance), 1)), _discounts(level))
-    result, discounts = np.empty(len(top), np.float16), _discounts(top)
-    for part, out in zip(top.reshape(SYMBOLS, -1, SYMBOLS), result.reshape(SYMBOLS, -1, SYMBOLS)):  # to save memory
-        out[:] = np.log(_smooth(part, chance, discounts))
-    return result
-
-
-def train(trusted: DataFrame) -> np.ndarray:
-    """The model of all texts in ``trusted``; null texts count as empty."""
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """How often each word follows another in all texts: (before, word, pair, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, held, size = np.zeros(SYMBOLS**ORDER, np.int32), [], 0
+        hasher, held, size = WordHasher(SEPARATORS), [], 0
 
-        def add() -> None:
-            run, n = np.unique(np.concatenate(held), return_counts=True)
-            total[run] += n.astype(np.int32)
+        def added() -> pa.RecordBatch:
+            before, word = np.concatenate([w[:-1] for w in held]), np.concatenate([w[1:] for w in held])
+            pair, first, n = np.unique(np.concatenate([pair_keys(w) for w in held]), return_index=True, return_counts=True)
+            columns = [before[first].view(np.int64), word[first].view(np.int64), pair.view(np.int64), n]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["before", "word", "pair", "n"])
 
         for batch in batches:
             for text in batch.column(0):
-                held.append(symbol_runs(text.as_py() or ""))
-                size += len(held[-1])
-                if size > 2_000_000:
-                    add()
+                words = word_sequence(hasher, text.as_py())
+                if len(words) > 2:
+                    held.append(words)
+                    size += len(words)
+                if size > 1_000_000:
+                    yield added()
                     held, size = [], 0
         if held:
-            add()
-        seen = np.flatnonzero(total)
-        for k in range(0, len(seen), 100_000):
-            part = seen[k : k + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part].astype(np.int64))], ["run", "n"])
+            yield added()
+
+    counted = docs.select("text").mapInArrow(count, "before long, word long, pair long, n long")
+    return counted.groupBy("before", "word", "pair").agg(F.sum("n").alias("n"))
+
+
+def _discounts(counts: DataFrame) -> list[float]:
+    """What entries seen once, twice and more often give up, from how many there are of each count up to four."""
+    one, two, three, four = (max(1, x) for x in counts.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first())
+    ratio = one / (one + 2 * two)
+    raw = (1 - 2 * ratio * two / one, 2 - 3 * ratio * three / two, 3 - 4 * ratio * four / three)
+    return [min(max(d, 0.1), k - 0.1) for k, d in enumerate(raw, 1)]  # so that every chance stays above 0
+
 
-    seen = trusted.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
-    return kneser_ney(seen["run"].to_numpy(), seen["n"].to_numpy())
+def _discount(off: list[float]) -> Column:
+    return F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
 
 
-def perplexity(spark: SparkSession, model: np.ndarray) -> Column:
-    """How badly ``model`` predicts the column ``text``, per character; null for null and empty texts."""
-    shared = spark.sparkContext.broadcast(model)
+def train(docs: DataFrame) -> tuple[DataFrame, float]:
+    """The model of all texts in ``docs``: terms by hash (key, term, n), and the log probability of an unknown word.
 
-    def score(texts: pa.Array) -> pa.Array:
-        table = shared.value
-        return pa.array([float(np.exp(-np.mean(table[symbol_runs(t)], dtype=np.float64))) if t else None
-                         for t in (x.as_py() for x in texts)], pa.float64())
+    A text's log probability is that of as many unknown words as it has, its end counted as one, plus the
+    terms of all its words, pairs and marks that have one.
+    """
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "word-model")
+    count_pairs(docs).write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    words = pairs.groupBy("word").agg(F.count("*").alias("n"))  # the different words seen before each
+    off, less = _discounts(pairs), _discount(_discounts(words))
+    total, freed, known = words.agg(F.sum("n"), F.sum(less), F.count("*")).first()
+    if not known:
+        return spark.createDataFrame([], "key long, term double, n long"), 0.0
+    unknown = freed / total / (known + 1)
+    words.select("word", ((F.col("n") - less) / total + unknown).alias("alone")).write.parquet(f"{path}/words")
+    alone = spark.read.parquet(f"{path}/words")
+    contexts = pairs.groupBy("before").agg(F.sum("n").alias("all"), (F.sum(_discount(off)) / F.sum("n")).alias("share"))
+    lower = F.col("share") * F.col("alone")
+    follow = (F.col("n") - _discount(off)) / F.col("all") + lower
+    terms = (pairs.join(contexts, "before").join(alone, "word").select(F.col("pair").alias("key"), F.log(follow / lower).alias("term"), "n")
+             .unionByName(contexts.select(F.col("before").alias("key"), F.log("share").alias("term"), F.col("all").alias("n")))
+             .unionByName(alone.select(F.col("word").alias("key"), F.log(F.col("alone") / unknown).alias("term"), F.lit(0).alias("n"))))
+    terms.groupBy("key").agg(F.sum("term").alias("term"), F.sum("n").alias("n")).write.parquet(f"{path}/terms")
+    return spark.read.parquet(f"{path}/terms"), math.log(unknown)
+
+
+def perplexity(docs: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
+    """The perplexity of every document (doc_id, text) that has words: (doc_id, words, perplexity).
+
+    Each task adds up the common terms itself.  The other words and pairs of a document are joined with
+    the terms by hash.  Rows with the same doc_id count as one text.
+    """
+    common = terms.orderBy(F.desc("n"), "key").limit(COMMON).select("key", "term").orderBy("key").toArrow()
+    common_keys, common_terms = common["key"].to_numpy(), common["term"].to_numpy()
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, held, size = WordHasher(SEPARATORS), [], 0
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], ["doc_id", "key", "n", "words", "sum"])
+
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = word_sequence(hasher, text.as_py())
+                if len(words) == 2:
+                    continue
+                keys, n = np.unique(np.concatenate([words, pair_keys(words)]).view(np.int64), return_counts=True)
+                at = np.searchsorted(common_keys, keys, "right") - 1  # -1 is the last one, which is larger
+                found = common_keys[at] == keys if len(common_keys) else np.zeros(len(keys), np.bool_)
+                rest = ~found
+                count = int(rest.sum()) + 1  # the first row has the sum so far, under a key that spreads such rows
+                own = np.zeros(count)
+                own[0] = (common_terms[at[found]] * n[found]).sum()
+                length = np.zeros(count, np.int64)
+                length[0] = len(words) - 1
+                held.append((np.full(count, doc_id, np.int64), np.append(keys[0] ^ keys[-1] ^ doc_id, keys[rest]),
+                             np.append(0, n[rest]), length, own))
+                size += count
+                if size > 100_000:
+                    yield rows()
+                    held, size = [], 0
+        if held:
+            yield rows()
 
-    return F.arrow_udf(score, "double").asNondeterministic()("text")  # so that a later filter does not run it twice
+    looked = docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(look_up, "doc_id long, key long, n long, words long, sum double")
+    return (looked.join(terms.select("key", "term"), "key", "left").filter("words > 0 or term is not null")
+            .groupBy("doc_id").agg(F.sum("words").alias("words"), F.sum(F.col("sum") + F.col("n") * F.coalesce("term", F.lit(0.0))).alias("sum"))
+            .select("doc_id", "words", F.exp(-(F.col("sum") / F.col("words") + unknown)).alias("perplexity")))
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.998, slack: float = 1.1, least: int = 50) -> DataFrame:
-    """Add perplexity, threshold and accepted to ``docs`` (doc_id, text, lang), trained on those in ``trusted_ids`` (doc_id).
-
-    The model learns from three quarters of the trusted documents.  The others show what good text it
-    has not seen looks like: a language's threshold is ``slack`` times the perplexity that ``quantile`` of
-    them stay under.  Languages with fewer than ``least`` of them take the highest threshold of all; null is a
-    language of its own.  Documents up to the threshold are accepted.  Null and empty texts have no
-    perplexity and are not accepted.  Without any trusted document all other texts are.  ``docs`` keeps its
-    rows and columns, but for columns with the three names, which are replaced.  The number of
-    languages must be small.
+    """Judge ``docs`` (doc_id, text, lang) by a model of those in ``trusted_ids`` (doc_id).
+
+    Gives doc_id, lang, perplexity, threshold and accepted for every row; other columns are ignored.  The
+    model learns from three quarters of the trusted documents.  The others show what good text it
+    has not seen looks like: a threshold is ``slack`` times the perplexity that ``quantile`` of them stay under.
+    Each language has one for texts of 1 to 9 words, of 10 to 99 and so on, as short texts vary more; those with
+    fewer than ``least`` documents to go by take the highest of all.  Null is a language of its own.  Documents up to the threshold are accepted.  Texts without words, and rows without a
+    doc_id, have no perplexity and are not accepted.  Without any trusted document all other texts are.  Rows
+    with the same doc_id are judged as one text.  The number of languages must be small.
     """
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "perplexity")
     trusted = trusted_ids.select("doc_id").distinct().withColumn("shown", F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0)
     # Merged at every size: the ids grow with the corpus, so they are never sent to all tasks.
-    model = train(docs.select("doc_id", "text").join(trusted.filter("shown").hint("merge"), "doc_id", "left_semi"))
-    score = perplexity(docs.sparkSession, model)
-    limits = (docs.select("doc_id", "lang", score.alias("perplexity")).join(trusted.filter("not shown"), "doc_id", "left_semi")
-              .filter("perplexity is not null").groupBy("lang")
+    terms, unknown = train(docs.select("doc_id", "text").join(trusted.filter("shown").hint("merge"), "doc_id", "left_semi"))
+    perplexity(docs, terms, unknown).write.parquet(path)
+    judged = (docs.select("doc_id", "lang").join(spark.read.parquet(path), "doc_id", "left")
+              .withColumn("digits", F.length(F.col("words").cast("string"))))
+    limits = (judged.join(trusted.filter("not shown"), "doc_id", "left_semi").filter("perplexity is not null").groupBy("lang", "digits")
               .agg(F.count("*").alias("n"), (slack * F.percentile_approx("perplexity", quantile)).alias("threshold")).collect())
     threshold = F.lit(max((r.threshold for r in limits), default=float("inf")))
     for row in limits:
         if row.n >= least:
-            threshold = F.when(F.col("lang").eqNullSafe(F.lit(row.lang)), row.threshold).otherwise(threshold)
-    return docs.withColumn("perplexity", score).withColumn("threshold", threshold).withColumn(
-        "accepted", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
+            like = F.col("lang").eqNullSafe(F.lit(row.lang)) & (F.col("digits") == row.digits)
+            threshold = F.when(like, row.threshold).otherwise(threshold)
+    return judged.withColumn("threshold", threshold).withColumn(
+        "accepted", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))).drop("words", "digits")
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -153,4 +185,4 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 def run_judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document by a model of the documents that were labelled good."""
     docs = read_corpus(prepare(spark), root, "documents").select("doc_id", "lang", "text")
-    return judge_quality(docs, trusted_documents(read_corpus(spark, root, "labels"))).drop("text")
+    return judge_quality(docs, trusted_documents(read_corpus(spark, root, "labels")))

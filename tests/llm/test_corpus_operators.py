@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -71,7 +73,7 @@ def test_packing_is_gapless_and_tight(spark):
 def test_grouped_plan_places_every_piece_once():
     rng = np.random.default_rng(3)
     histogram = {int(k): int(v) for k, v in zip(*np.unique(rng.integers(1, 257, 20_000), return_counts=True))}
-    for plan in (packing.grouped_plan(histogram, 256, 12, 0.25), packing.plan_sequences(histogram, 256)):
+    for plan in (packing.plan_sequences(histogram, 256, 12, 0.25), packing.plan_sequences(histogram, 256)):
         placed, filled = dict.fromkeys(histogram, 0), np.zeros(plan.sequences, int)
         for length, first, count, sequence, _ in sorted(plan.slots):
             assert first == placed[length]
@@ -168,13 +170,51 @@ def test_language_on_unseen_texts(spark):
     assert language.identify_languages(documents(spark, ["a"], None)).first().lang_pred == "und"
 
 
-def test_model_probabilities_sum_to_one_and_quality_follows_them(spark):
+def direct_model(texts):
+    """Log probability of a word after another, by the textbook formula over all counts at once."""
+    follows = Counter(p for t in texts if (w := t.split()) for p in zip(["<", *w], [*w, ">"]))
+    alone = Counter(w for _, w in follows)
+
+    def discounts(counts):
+        one, two, three, four = (max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4))
+        y = one / (one + 2 * two)
+        return [0, *(min(max(d, 0.1), k - 0.1) for k, d in enumerate((1 - 2 * y * two / one, 2 - 3 * y * three / two, 3 - 4 * y * four / three), 1))]
+
+    low, high, kinds = discounts(alone), discounts(follows), sum(alone.values())
+    freed = sum(low[min(n, 3)] for n in alone.values()) / kinds
+
+    def chance(before, word):
+        n = alone[word]
+        result = (n - low[min(n, 3)]) / kinds + freed / (len(alone) + 1)
+        seen = {w: n for (b, w), n in follows.items() if b == before}
+        if seen:
+            share = sum(high[min(n, 3)] for n in seen.values()) / sum(seen.values())
+            n = seen.get(word, 0)
+            result = (n - high[min(n, 3)]) / sum(seen.values()) + share * result
+        return result
+
+    return chance, [*alone, "unknown"]
+
+
+@pytest.mark.parametrize("common", [0, 40, 1 << 16])
+def test_perplexity_is_that_of_the_direct_model(spark, monkeypatch, common):
+    monkeypatch.setattr(quality, "COMMON", common)
+    good = made_texts(40)
+    chance, words = direct_model(good)
+    assert all(math.isclose(sum(chance(before, w) for w in words), 1) for before in ["<", *words[:20]])
+    asked = [*good[:5], "never seen words", good[6] + " unseen " + good[7], None, "", "..."]
+    got = {r.doc_id: r.perplexity for r in quality.perplexity(documents(spark, asked), *quality.train(documents(spark, good))).collect()}
+    assert sorted(got) == list(range(7))
+    for k, value in got.items():
+        pairs = list(zip(["<", *asked[k].split()], [*asked[k].split(), ">"]))
+        assert math.isclose(value, math.exp(-sum(math.log(chance(*p)) for p in pairs) / len(pairs)), rel_tol=1e-9)
+
+
+def test_quality_keeps_good_texts(spark):
     good = made_texts(80)
-    runs, counts = np.unique(np.concatenate([quality.symbol_runs(t) for t in good]), return_counts=True)
-    assert np.allclose(np.exp(quality.kneser_ney(runs, counts).astype(float)).reshape(-1, 64).sum(1), 1, atol=0.02)
-    docs = documents(spark, [*good, None, "", "#$%&QWXZ" * 30])
+    docs = documents(spark, [*good, None, "", "qx zj kv " * 30, "#$%&" * 30])
     got = [r.accepted for r in quality.judge_quality(docs, docs.filter("doc_id < 80").select("doc_id")).orderBy("doc_id").collect()]
-    assert sum(got[:80]) >= 78 and got[80:] == [False] * 3
+    assert sum(got[:80]) >= 78 and got[80:] == [False] * 4
 
 
 def test_licences(spark):
