@@ -13,18 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import prepare, run_dir
-from .corpus import WordHasher, mixed, read_corpus
+from .corpus import WordHasher, read_corpus
 
 #: Words are runs of letters and digits, and of all characters beyond ASCII.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 #: The terms of so many most common words and pairs go to every task, so that no join meets a hot key.
-COMMON = 1 << 16
+COMMON = 1 << 20
 START, END = np.uint64(1), np.uint64(2)
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_sequence(hasher: WordHasher, text: str | None) -> np.ndarray:
@@ -34,20 +33,28 @@ def word_sequence(hasher: WordHasher, text: str | None) -> np.ndarray:
 
 def pair_keys(words: np.ndarray) -> np.ndarray:
     """A hash for each word and the one after it."""
-    return mixed(words[:-1] * _FACTOR + words[1:])
+    return (words[:-1] << np.uint64(23) | words[:-1] >> np.uint64(41)) ^ words[1:]
+
+
+#: The same hash in SQL.
+PAIR_KEY = "(shiftleft(before, 23) | shiftrightunsigned(before, 41)) ^ word"
 
 
 def count_pairs(docs: DataFrame) -> DataFrame:
-    """How often each word follows another in all texts: (before, word, pair, n)."""
+    """How often each word follows another in all texts: (before, word, n).
+
+    ``ones``, ``twos`` and ``more`` say how many words follow the first one once, twice and more often, ``all`` how
+    often any does.  Each task counts its pairs before they are dealt out by their first word.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held, size = WordHasher(SEPARATORS), [], 0
 
         def added() -> pa.RecordBatch:
             before, word = np.concatenate([w[:-1] for w in held]), np.concatenate([w[1:] for w in held])
-            pair, first, n = np.unique(np.concatenate([pair_keys(w) for w in held]), return_index=True, return_counts=True)
-            columns = [before[first].view(np.int64), word[first].view(np.int64), pair.view(np.int64), n]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["before", "word", "pair", "n"])
+            _, first, n = np.unique(np.concatenate([pair_keys(w) for w in held]), return_index=True, return_counts=True)
+            columns = [before[first].view(np.int64), word[first].view(np.int64), n]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["before", "word", "n"])
 
         for batch in batches:
             for text in batch.column(0):
@@ -61,8 +68,11 @@ def count_pairs(docs: DataFrame) -> DataFrame:
         if held:
             yield added()
 
-    counted = docs.select("text").mapInArrow(count, "before long, word long, pair long, n long")
-    return counted.groupBy("before", "word", "pair").agg(F.sum("n").alias("n"))
+    counted = (docs.select("text").mapInArrow(count, "before long, word long, n long").repartition("before")
+               .groupBy("before", "word").agg(F.sum("n").alias("n")))
+    same, n = Window.partitionBy("before"), F.col("n")
+    return counted.select("*", F.count_if(n == 1).over(same).alias("ones"), F.count_if(n == 2).over(same).alias("twos"),
+                          F.count_if(n > 2).over(same).alias("more"), F.sum("n").over(same).alias("all"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -88,19 +98,21 @@ def train(docs: DataFrame) -> tuple[DataFrame, float]:
     pairs = spark.read.parquet(f"{path}/pairs")
     words = pairs.groupBy("word").agg(F.count("*").alias("n"))  # the different words seen before each
     off, less = _discounts(pairs), _discount(_discounts(words))
+    freed_before = off[0] * F.col("ones") + off[1] * F.col("twos") + off[2] * F.col("more")
     total, freed, known = words.agg(F.sum("n"), F.sum(less), F.count("*")).first()
     if not known:
         return spark.createDataFrame([], "key long, term double, n long"), 0.0
     unknown = freed / total / (known + 1)
-    words.select("word", ((F.col("n") - less) / total + unknown).alias("alone")).write.parquet(f"{path}/words")
-    alone = spark.read.parquet(f"{path}/words")
-    contexts = pairs.groupBy("before").agg(F.sum("n").alias("all"), (F.sum(_discount(off)) / F.sum("n")).alias("share"))
-    lower = F.col("share") * F.col("alone")
-    follow = (F.col("n") - _discount(off)) / F.col("all") + lower
-    terms = (pairs.join(contexts, "before").join(alone, "word").select(F.col("pair").alias("key"), F.log(follow / lower).alias("term"), "n")
-             .unionByName(contexts.select(F.col("before").alias("key"), F.log("share").alias("term"), F.col("all").alias("n")))
-             .unionByName(alone.select(F.col("word").alias("key"), F.log(F.col("alone") / unknown).alias("term"), F.lit(0).alias("n"))))
-    terms.groupBy("key").agg(F.sum("term").alias("term"), F.sum("n").alias("n")).write.parquet(f"{path}/terms")
+    alone = words.select("word", ((F.col("n") - less) / total + unknown).alias("alone"))
+    contexts = pairs.groupBy("before").agg(F.first("all").alias("n"), F.first(freed_before / F.col("all")).alias("share"))
+    # A word has what it adds as itself and, as the one before another, the share left to words not seen after it.
+    single = alone.join(contexts, F.col("word") == F.col("before"), "full").select(
+        F.coalesce("word", "before").alias("key"),
+        (F.coalesce(F.log(F.col("alone") / unknown), F.lit(0.0)) + F.coalesce(F.log("share"), F.lit(0.0))).alias("term"),
+        F.coalesce("n", F.lit(0)).alias("n"))
+    gain = pairs.select(F.expr(PAIR_KEY).alias("key"), "word", "n", ((F.col("n") - _discount(off)) / freed_before).alias("gain"))
+    double = gain.join(alone, "word").select("key", F.log1p(F.col("gain") / F.col("alone")).alias("term"), "n")
+    single.unionByName(double).write.parquet(f"{path}/terms")
     return spark.read.parquet(f"{path}/terms"), math.log(unknown)
 
 
