@@ -219,14 +219,23 @@ def recent_mail_per_client(
     allow = allowed_per_client.select("client", F.col("sender").alias("__allowed")).distinct()
     m = mails.withColumn("__norm", normalized_sender("sender")).where(F.col("__norm").isNotNull())
     pairs = m.join(allow, m["__norm"] == allow["__allowed"]).drop("__norm", "__allowed")
-    w = Window.partitionBy("client").orderBy(F.col("received").desc_nulls_last(), "entry_id")
-    top = pairs.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= limit)
+    return _newest_mails(pairs, "client", limit, only_with_attachments)
+
+
+def recent_mail_per_sender(mails: DataFrame, limit: int = 20, only_with_attachments: bool = True) -> DataFrame:
+    """The recent-mail listing of every sender at once, whether or not the registry knows it."""
+    known = mails.withColumn("sender_key", normalized_sender("sender")).where(F.col("sender_key").isNotNull())
+    return _newest_mails(known, "sender_key", max(1, min(50, int(limit))), only_with_attachments)
+
+
+def _newest_mails(mails: DataFrame, key: str, limit: int, only_with_attachments: bool) -> DataFrame:
+    """The newest ``limit`` mails of each ``key``, then those of them with a named attachment."""
+    w = Window.partitionBy(key).orderBy(F.col("received").desc_nulls_last(), "entry_id")
+    top = mails.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= limit)
     out = top.withColumn("attachment_names", attachment_names(F.col("attachments")))
     if only_with_attachments:
         out = out.where(F.size("attachment_names") > 0)
-    return out.select(
-        "client", "entry_id", "received", "subject", "sender", "best_key", "attachment_names"
-    )
+    return out.select(key, "entry_id", "received", "subject", "sender", "best_key", "attachment_names")
 
 
 def sender_counts(mails: DataFrame) -> DataFrame:
@@ -238,6 +247,14 @@ def sender_counts(mails: DataFrame) -> DataFrame:
     )
 
 
+def scanned_senders(mail: DataFrame, now: dt.datetime | None, hours: int | None = 240) -> DataFrame:
+    """The mailbox scan with only sender, time and subject, so that headers and attachments are never read."""
+    sender = sender_address(*[F.col(c) for c in ("smtp_address", "sender_type", "exchange_address", "sender_address")])
+    return scan_mailbox(mail.select(
+        "entry_id", "exported_at", "item_class", "received", "subject", "smtp_address", "sender_type", "exchange_address",
+        "sender_address"), now, hours).select("entry_id", "received", "subject", sender.alias("sender"))
+
+
 def scanned_identified(mail: DataFrame, now: dt.datetime | None, hours: int | None = 240) -> DataFrame:
     """The mailbox scan with identities and first spreadsheet added: the input of matching and listings."""
     return with_first_spreadsheet(with_identity(scan_mailbox(mail, now, hours)))

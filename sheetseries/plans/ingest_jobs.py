@@ -25,6 +25,8 @@ from ..sources.workbooks import decode_cells
 from .mail_jobs import DEFAULT_NOW, subscriptions_with_senders
 
 UNKNOWN_MESSAGE = "<unknown>"
+# Archived files that can be read as reports.
+INGESTIBLE = r"(?i)\.(xlsx|xlsm|csv)$"
 
 
 def _stamps(matches: DataFrame, order: list[str]) -> DataFrame:
@@ -45,14 +47,12 @@ def stamp_years(stamps: DataFrame) -> DataFrame:
 
 
 def _offered(spark: SparkSession, tables: str, stamps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode the stamped attachments; return (cells, offered readings with provenance and order)."""
-    stamps = session.cut(stamps)
+    """Decode the stamped attachments; return (saved stamps, offered readings with provenance and order)."""
+    stamps = session.saved(stamps, "stamps")
     files = read_table(spark, tables, "attachment_files").select("file_id", "name", "content")
     files = files.join(stamps.select("file_id").distinct(), "file_id", "left_semi")
-    cells = decode_cells(files)
-    readings = report_readings(cells, stamp_years(stamps))
-    offered = stamp_provenance(readings, stamps)
-    return cells, offered
+    readings = report_readings(decode_cells(files), stamp_years(stamps))
+    return stamps, stamp_provenance(readings, stamps)
 
 
 def _mailbox(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,8 +106,7 @@ def run_ingest_counts(spark: SparkSession, tables: str, now: dt.datetime = DEFAU
     mails = _mailbox(spark, tables)
     subs = subscriptions_with_senders(spark, tables)
     stamps = _stamps(mail_ops.match_reports(mails, subs, now), ["received"])
-    _, offered = _offered(spark, tables, stamps)
-    return ingest_counts(stamps, offered)
+    return ingest_counts(*_offered(spark, tables, stamps))
 
 
 def _merge(spark: SparkSession, tables: str, offered: DataFrame) -> DataFrame:
@@ -183,7 +182,7 @@ def run_ingest_requested_pairs(spark: SparkSession, tables: str) -> DataFrame:
 def archive_stamps(archive: DataFrame) -> DataFrame:
     """Archived report files to ingest (.xlsx, .xlsm, .csv), with pair, provenance and order."""
     files = archive_pairs(archive.select("path", "modified")).where(
-        F.regexp_like(F.col("path"), F.lit(r"(?i)\.(xlsx|xlsm|csv)$"))
+        F.regexp_like(F.col("path"), F.lit(INGESTIBLE))
     )
     return files.select(
         F.xxhash64("path").alias("file_id"),
@@ -199,9 +198,8 @@ def archive_stamps(archive: DataFrame) -> DataFrame:
 def archive_offered(spark: SparkSession, archive: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(stamps, cells, offered readings) for every ingestible archived file."""
     stamps = archive_stamps(archive)
-    name = F.regexp_extract("path", r"[^/]*$", 0)
-    files = archive.select("path", "content").join(stamps.select("path", "file_id"), "path").select(
-        "file_id", name.alias("name"), "content"
+    files = archive.where(F.regexp_like(F.col("path"), F.lit(INGESTIBLE))).select(
+        F.xxhash64("path").alias("file_id"), F.regexp_extract("path", r"[^/]*$", 0).alias("name"), "content"
     )
     cells = decode_cells(files)
     years = stamps.select("file_id", F.year("received_utc").alias("year"))

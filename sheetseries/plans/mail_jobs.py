@@ -62,7 +62,7 @@ def run_filter_allowed_senders(
 
 def run_match_reports(spark: SparkSession, tables: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Every subscription's matching report mails."""
-    mails = mail_ops.scanned_identified(_mail(spark, tables), None, None)
+    mails = mail_ops.scanned_senders(_mail(spark, tables), None, None)
     subs = subscriptions_with_senders(spark, tables)
     return mail_ops.match_reports(mails, subs, now).select(
         "client", "region", "entry_id", "received", "subject", "sender"
@@ -112,6 +112,14 @@ def run_recent_mail_per_client(
     return mail_ops.recent_mail_per_client(mails, per_client, limit)
 
 
+def run_recent_mail_per_sender(
+    spark: SparkSession, tables: str, now: dt.datetime = DEFAULT_NOW, hours: int = 240, limit: int = 20
+) -> DataFrame:
+    """Every sender's newest mails, known to the registry or not."""
+    mails = mail_ops.scanned_identified(_mail(spark, tables), now, max(1, min(720, int(hours))))
+    return mail_ops.recent_mail_per_sender(mails, limit)
+
+
 def run_sender_counts(spark: SparkSession, tables: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Mails of the lookback window per lower-cased sender."""
-    return mail_ops.sender_counts(mail_ops.scanned_identified(_mail(spark, tables), now, 240))
+    return mail_ops.sender_counts(mail_ops.scanned_senders(_mail(spark, tables), now, 240))

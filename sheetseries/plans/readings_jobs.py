@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import session
-from ..operators import catalogs, readings, stats
+from ..operators import catalogs, readings, slots, stats
 from ..sources.tables import read_table
 
 UTC = dt.timezone.utc
+MID_YEAR = dt.datetime(2026, 7, 1, tzinfo=UTC)
 
 
 def _readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,3 +132,20 @@ def run_expire_readings(
 ) -> DataFrame:
     """Readings that survive retention of ``months`` before ``now``."""
     return readings.expire_readings(_readings(spark, tables), now, months)
+
+
+def run_stale_scopes(spark: SparkSession, tables: str, now: dt.datetime = MID_YEAR, missed: int = 1) -> DataFrame:
+    """Scopes that have been silent for at least ``missed`` report slots."""
+    return slots.stale_scopes(_readings(spark, tables), now, missed)
+
+
+def run_reading_gaps(spark: SparkSession, tables: str, now: dt.datetime = MID_YEAR) -> DataFrame:
+    """Every run of report slots that a series missed."""
+    return slots.reading_gaps(_readings(spark, tables), now)
+
+
+def run_stats_over_fetch_window(
+    spark: SparkSession, tables: str, now: dt.datetime = MID_YEAR, hours: int = 240
+) -> DataFrame:
+    """Daily statistics of the readings received within the lookback."""
+    return stats.stats_of_received(_readings(spark, tables), now, hours)

@@ -37,11 +37,11 @@ def scan_mailbox(mail: DataFrame, now: dt.datetime | None, hours: int | None = 2
     """Mail items received at or after ``now - hours`` (at least one hour), one row per mail.
 
     A NULL received time passes and there is no upper bound.  With ``now`` or
-    ``hours`` set to None the time filter is skipped.
+    ``hours`` set to None the time filter is skipped.  Columns that ``mail`` lacks are left out.
     """
     latest = latest_export(mail)
     keep = F.col("item_class") == MAIL_ITEM_CLASS
     if now is not None and hours is not None:
         since = now - dt.timedelta(hours=max(1, int(hours)))
         keep = keep & (F.col("received").isNull() | (F.col("received") >= F.lit(since)))
-    return latest.where(keep).select("entry_id", "first_exported_at", *MAIL_COLUMNS[1:])
+    return latest.where(keep).select("entry_id", "first_exported_at", *[c for c in MAIL_COLUMNS[1:] if c in mail.columns])
