@@ -32,16 +32,19 @@ _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 class WordHasher:
     """Finds the words of a UTF-8 text and hashes each to 64 bits, all in numpy.
 
-    ``separators`` lists the byte values that end a word.  A-Z count as a-z; other letters
-    keep their case.  Equal words have equal hashes in every task and run.
+    ``separators`` lists the byte values that end a word.  Runs of the byte values in ``marks`` are
+    words of their own.  A-Z count as a-z unless ``keep_case`` is set; other letters keep their case.
+    Equal words have equal hashes in every task and run.
     """
 
-    def __init__(self, separators: bytes) -> None:
-        lower = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-        self._value = _BYTE_VALUES[lower]
-        inside = np.ones(256, np.bool_)
-        inside[np.frombuffer(separators, np.uint8)] = False
-        self._inside = inside[lower]
+    def __init__(self, separators: bytes, marks: bytes = b"", keep_case: bool = False) -> None:
+        every = bytes(range(256))
+        shown = np.frombuffer(every if keep_case else every.lower(), np.uint8)
+        self._value = _BYTE_VALUES[shown]
+        kind = np.ones(256, np.int8)
+        kind[np.frombuffer(marks, np.uint8)] = 2
+        kind[np.frombuffer(separators, np.uint8)] = 0
+        self._kind = kind[shown]
         self._powers = np.ones(1, np.uint64)
         self._inverse = np.ones(1, np.uint64)
 
@@ -55,10 +58,10 @@ class WordHasher:
 
     def spans(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Byte offsets of every word's start and end."""
-        edge = np.zeros(len(text) + 2, np.int8)
-        edge[1:-1] = self._inside[np.frombuffer(text, np.uint8)]
-        edge = np.flatnonzero(np.diff(edge))
-        return edge[::2], edge[1::2]
+        kind = np.zeros(len(text) + 2, np.int8)
+        kind[1:-1] = self._kind[np.frombuffer(text, np.uint8)]
+        edge = np.flatnonzero(kind[1:] != kind[:-1])
+        return edge[kind[edge + 1] > 0], edge[kind[edge] > 0]
 
     def hashes(self, text: bytes) -> np.ndarray:
         """The hash of every word, in text order."""

@@ -9,6 +9,7 @@ hash, and a join with the words and pairs of all documents gives every document'
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,16 +20,24 @@ from pyspark.sql import functions as F
 from ..session import prepare, run_dir
 from .corpus import WordHasher, read_corpus
 
-#: Words are runs of letters and digits, and of all characters beyond ASCII.
-SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
+#: Words are runs of letters and digits, and of all characters beyond ASCII.  Runs of ASCII marks count as words too, and case
+#: is kept, as junk may differ from good text in just these.
+SEPARATORS = bytes([*range(33), 127])
+MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
+_LETTER = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 #: The terms of so many most common words and pairs go to every task, so that no join meets a hot key.
 COMMON = 1 << 20
 START, END = np.uint64(1), np.uint64(2)
 
 
+def quality_hasher() -> WordHasher:
+    return WordHasher(SEPARATORS, MARKS, keep_case=True)
+
+
 def word_sequence(hasher: WordHasher, text: str | None) -> np.ndarray:
-    """Hashes of the words between a start and an end mark; null has no words."""
-    return np.concatenate([[START], hasher.hashes((text or "").encode("utf-8", "replace")), [END]])
+    """Hashes of the words between a start and an end mark; null and texts of nothing but marks have no words."""
+    raw = (text or "").encode("utf-8", "replace")
+    return np.concatenate([[START], hasher.hashes(raw if _LETTER.search(raw) else b""), [END]])
 
 
 def pair_keys(words: np.ndarray) -> np.ndarray:
@@ -48,7 +57,7 @@ def count_pairs(docs: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, held, size = WordHasher(SEPARATORS), [], 0
+        hasher, held, size = quality_hasher(), [], 0
 
         def added() -> pa.RecordBatch:
             before, word = np.concatenate([w[:-1] for w in held]), np.concatenate([w[1:] for w in held])
@@ -116,17 +125,27 @@ def train(docs: DataFrame) -> tuple[DataFrame, float]:
     return spark.read.parquet(f"{path}/terms"), math.log(unknown)
 
 
+def _known_bits(terms: DataFrame) -> np.ndarray:
+    """A bit for the first 22 and last 6 bits of each key that has a term: what has no bit has no term."""
+    rows = (terms.groupBy(F.shiftrightunsigned("key", 42).cast("int").alias("slot"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow())
+    known = np.zeros(1 << 22, np.int64)
+    known[rows["slot"].to_numpy()] = rows["bits"].to_numpy()
+    return known
+
+
 def perplexity(docs: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
     """The perplexity of every document (doc_id, text) that has words: (doc_id, words, perplexity).
 
-    Each task adds up the common terms itself.  The other words and pairs of a document are joined with
-    the terms by hash.  Rows with the same doc_id count as one text.
+    Each task adds up the common terms itself, and leaves out most words and pairs without a term, as they
+    add nothing.  The others are joined with the terms by hash.  Rows with the same doc_id count as one text.
     """
     common = terms.orderBy(F.desc("n"), "key").limit(COMMON).select("key", "term").orderBy("key").toArrow()
     common_keys, common_terms = common["key"].to_numpy(), common["term"].to_numpy()
+    known = _known_bits(terms)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, held, size = WordHasher(SEPARATORS), [], 0
+        hasher, held, size = quality_hasher(), [], 0
 
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], ["doc_id", "key", "n", "words", "sum"])
@@ -139,7 +158,7 @@ def perplexity(docs: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
                 keys, n = np.unique(np.concatenate([words, pair_keys(words)]).view(np.int64), return_counts=True)
                 at = np.searchsorted(common_keys, keys, "right") - 1  # -1 is the last one, which is larger
                 found = common_keys[at] == keys if len(common_keys) else np.zeros(len(keys), np.bool_)
-                rest = ~found
+                rest = ~found & (known[keys.view(np.uint64) >> np.uint64(42)] >> (keys & 63) & 1 > 0)
                 count = int(rest.sum()) + 1  # the first row has the sum so far, under a key that spreads such rows
                 own = np.zeros(count)
                 own[0] = (common_terms[at[found]] * n[found]).sum()

@@ -217,6 +217,14 @@ def test_quality_keeps_good_texts(spark):
     assert sum(got[:80]) >= 78 and got[80:] == [False] * 4
 
 
+def test_quality_sees_case_and_marks(spark):
+    good = made_texts(200)
+    junk = [t.upper().replace(" ", "!! ") + "!!" for t in good[:20]] + [t.replace(" ", "*** ") + "%%%" for t in good[20:40]]  # made up for the test
+    docs = documents(spark, good + junk)
+    got = [r.accepted for r in quality.judge_quality(docs, docs.filter("doc_id < 200").select("doc_id")).orderBy("doc_id").collect()]
+    assert sum(got[:200]) >= 196 and sum(got[200:]) <= 4
+
+
 def test_licences(spark):
     mit = licences.KNOWN_TEXTS[0][1]
     texts = ["Copyright (c) 2020 Somebody\n" + mit.upper().replace(",", " ,"), "x\nReleased under the MIT Licence\ny", None, "", "MIT"]
