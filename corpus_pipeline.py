@@ -35,9 +35,9 @@ def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that a model of good documents predicts badly, and empty ones."""
-    trusted = trusted_documents(read_corpus(spark, tables, "labels"))
-    return _without(docs, judge_quality(docs, trusted).filter("not accepted"), "rejected")
+    """Drop documents that a model of good documents predicts badly, toxic and empty ones."""
+    labels = read_corpus(spark, tables, "labels")
+    return _without(docs, judge_quality(docs, trusted_documents(labels), labels=labels).filter("not accepted"), "rejected")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..session import prepare, run_dir
 from .corpus import WordHasher, read_corpus
+from .toxicity import toxic_documents
 
 #: Words are runs of letters and digits, and of all characters beyond ASCII.  Runs of ASCII marks count as words too, and case
 #: is kept, as junk may differ from good text in just these.
@@ -179,7 +180,8 @@ def perplexity(docs: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
             .select("doc_id", "words", F.exp(-(F.col("sum") / F.col("words") + unknown)).alias("perplexity")))
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.998, slack: float = 1.1, least: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.998, slack: float = 1.1, least: int = 50,
+                  labels: DataFrame | None = None) -> DataFrame:
     """Judge ``docs`` (doc_id, text, lang) by a model of those in ``trusted_ids`` (doc_id).
 
     Gives doc_id, lang, perplexity, threshold and accepted for every row; other columns are ignored.  The
@@ -189,6 +191,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     fewer than ``least`` documents to go by take the highest of all.  Null is a language of its own.  Documents up to the threshold are accepted.  Texts without words, and rows without a
     doc_id, have no perplexity and are not accepted.  Without any trusted document all other texts are.  Rows
     with the same doc_id are judged as one text.  The number of languages must be small.
+
+    With ``labels`` (doc_id, toxic), documents that are toxic by their words are not accepted either.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "perplexity")
     trusted = trusted_ids.select("doc_id").distinct().withColumn("shown", F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0)
@@ -204,8 +208,12 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
         if row.n >= least:
             like = F.col("lang").eqNullSafe(F.lit(row.lang)) & (F.col("digits") == row.digits)
             threshold = F.when(like, row.threshold).otherwise(threshold)
-    return judged.withColumn("threshold", threshold).withColumn(
+    judged = judged.withColumn("threshold", threshold).withColumn(
         "accepted", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))).drop("words", "digits")
+    if labels is None:
+        return judged
+    toxic = toxic_documents(docs, labels).withColumn("toxic", F.lit(True))
+    return judged.join(toxic, "doc_id", "left").withColumn("accepted", F.col("accepted") & F.col("toxic").isNull()).drop("toxic")
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -214,6 +222,7 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 
 
 def run_judge_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Judge every document by a model of the documents that were labelled good."""
+    """Judge every document by a model of the documents that were labelled good, and by the words of those labelled toxic."""
     docs = read_corpus(prepare(spark), root, "documents").select("doc_id", "lang", "text")
-    return judge_quality(docs, trusted_documents(read_corpus(spark, root, "labels")))
+    labels = read_corpus(spark, root, "labels")
+    return judge_quality(docs, trusted_documents(labels), labels=labels)

@@ -225,6 +225,16 @@ def test_quality_sees_case_and_marks(spark):
     assert sum(got[:200]) >= 196 and sum(got[200:]) <= 4
 
 
+def test_quality_rejects_toxic_texts(spark):
+    texts = made_texts(400)
+    for k in range(0, 400, 5):  # an insult made up for the test
+        texts[k] += " ZOUNDREL!"
+    docs = documents(spark, texts)
+    labels = docs.filter("doc_id < 300").selectExpr("doc_id", "1 as quality", "if(doc_id % 5 = 0, 1, 0) as toxic")
+    got = quality.judge_quality(docs, quality.trusted_documents(labels), labels=labels).orderBy("doc_id").collect()
+    assert not any(r.accepted for r in got[::5]) and sum(r.accepted for r in got if r.doc_id % 5) >= 310
+
+
 def test_licences(spark):
     mit = licences.KNOWN_TEXTS[0][1]
     texts = ["Copyright (c) 2020 Somebody\n" + mit.upper().replace(",", " ,"), "x\nReleased under the MIT Licence\ny", None, "", "MIT"]
