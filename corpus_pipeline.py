@@ -12,10 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetseries.llm.corpus import read_corpus
+from sheetseries.llm.corpus import read_corpus, row_key
 from sheetseries.llm.decontaminate import mark_passages
 from sheetseries.llm.language import identify_languages
-from sheetseries.llm.near_duplicates import near_duplicates
+from sheetseries.llm.near_duplicates import group_rows
 from sheetseries.llm.packing import pack_documents
 from sheetseries.llm.quality import judge_quality, trusted_documents
 from sheetseries.llm.tokens import default_tokenizer
@@ -28,16 +28,20 @@ def _carried(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``, which become a table first, so that Spark knows how few they are."""
+    """``docs`` but for the row keys in ``dropped``, which become a table first, so that Spark knows how few they are."""
     path = run_dir(docs.sparkSession, name)
-    dropped.select(F.col("doc_id").alias("id")).distinct().write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), F.col("doc_id").eqNullSafe(F.col("id")), "left_anti")
+    dropped.select(F.col("row_key").alias("key")).distinct().write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), row_key() == F.col("key"), "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that a model of good documents predicts badly, toxic and empty ones."""
     labels = read_corpus(spark, tables, "labels")
-    return _without(docs, judge_quality(docs, trusted_documents(labels), labels=labels).filter("not accepted"), "rejected")
+    # Judged by row key, so that documents without an id, or with that of another, are judged by their own text.
+    keyed = docs.select(row_key().alias("doc_id"), "text", "lang")
+    labels = docs.select("doc_id", row_key()).join(labels, "doc_id").select(F.col("row_key").alias("doc_id"), "quality", "toxic")
+    judged = judge_quality(keyed, trusted_documents(labels), labels=labels)
+    return _without(docs, judged.filter("not accepted").withColumnRenamed("doc_id", "row_key"), "rejected")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -47,7 +51,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the smallest id of each group whose runs of five words agree to 80 %."""
-    return _without(docs, near_duplicates(docs).filter("not kept"), "copies")
+    path = run_dir(spark, "groups")
+    group_rows(docs).groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n")).filter("not kept or n > 1").write.parquet(path)
+    groups = spark.read.parquet(path)
+    once = _without(docs, groups, "copies")
+    repeated = groups.filter("kept").select(F.col("row_key").alias("key"))
+    if repeated.isEmpty():
+        return once
+    # Rows that repeat both id and text share their key, so one of them is taken.
+    rows = docs.join(repeated, row_key() == F.col("key"), "left_semi").groupBy(row_key()).agg(F.first(F.struct("*")).alias("row"))
+    return once.unionByName(rows.select("row.*"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

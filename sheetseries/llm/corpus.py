@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 
@@ -17,6 +18,11 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def row_key() -> Column:
+    """Tells documents apart by doc_id and text, as ids may be missing or stand for several texts."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that any of their bits can serve as a hash."""
     x = x ^ (x >> np.uint64(31))

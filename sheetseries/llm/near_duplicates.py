@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import prepare, run_dir
 from .components import components
-from .corpus import WordHasher, mixed, read_corpus, shingles
+from .corpus import WordHasher, mixed, read_corpus, row_key, shingles
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 PLACES = 256
@@ -108,7 +108,7 @@ def _close_pairs(chunks: int, most: int):
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, "cell"):
             n = len(group)
-            ids, block, at = group["doc_id"].to_numpy(), group["block"].to_numpy(), group["at"][0].as_py()
+            ids, block, at = group["node"].to_numpy(), group["block"].to_numpy(), group["at"][0].as_py()
             whole = group["whole"][0].as_py()
             sign = np.frombuffer(b"".join(group["sign"].to_pylist()), np.uint8).reshape(n, PLACES)
             keys = np.array(group["keys"].to_pylist(), np.int64)
@@ -125,7 +125,7 @@ def _close_pairs(chunks: int, most: int):
             if len(some):
                 yield pa.RecordBatch.from_arrays(
                     [group["cell"].combine_chunks().take(pa.array(some)), pa.array(ids[some]), pa.array([partners[k] for k in some], pa.list_(pa.int64()))],
-                    ["cell", "doc_id", "partners"])
+                    ["cell", "node", "partners"])
 
     return close
 
@@ -135,7 +135,7 @@ def _confirm(percent: int):
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, "cell"):
-            ids = group["doc_id"].to_pylist()
+            ids = group["node"].to_pylist()
             number = {doc: k for k, doc in enumerate(ids)}
             sets = [np.frombuffer(v, np.uint64) for v in group["values"].to_pylist()]
             root = list(range(len(ids)))
@@ -167,52 +167,70 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Words are runs without white space, A-Z counting as a-z.  A document's set has its distinct runs of
     ``words`` words; a shorter text is one run; null, empty and blank texts have an empty set and are linked
     with nothing.  Two documents are linked if ``percent`` of the union of their sets is common to both.
-    ``component_id`` is the smallest doc_id that links lead to, and only that document is kept.  Rows with
-    the same doc_id are one document, with the links of each; a row without one is only ever a copy of others.
-    Other columns are ignored.
+    ``component_id`` is the smallest doc_id that links lead to, and only one row with it is kept.  Each row is a
+    document of its own: of rows that repeat a doc_id and text one is kept at most, and different texts under one
+    doc_id are judged apart.  Rows without a doc_id come last.  Other columns are ignored.
 
     Equal sets are one class from the start.  Documents that share an index key are compared in blocks, so a
     very common key is the work of many tasks, and each task passes on at most one link a document.
     """
+    return group_rows(docs, words, percent).drop("row_key")
+
+
+def group_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """As ``near_duplicates``, with the ``row_key`` of each row's doc_id and text."""
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near-duplicates")
     chunks = _chunks(percent / 100)
-    (docs.select("doc_id", _sign(words, chunks)(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*")
-     .write.parquet(f"{path}/signatures"))
+    (docs.select("doc_id", row_key(), _sign(words, chunks)(F.col("text").cast("binary")).alias("s"))
+     .select(F.monotonically_increasing_id().alias("row"), "doc_id", "row_key", "s.*").write.parquet(f"{path}/signatures"))
     signed = spark.read.parquet(f"{path}/signatures")
-    first = signed.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    classes = signed.select("doc_id", "n", "digest").join(first, "digest", "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first"))
-    classes.write.parquet(f"{path}/classes")
+    # One row stands for all with an equal set.  The classes are numbered in the order of these rows' ids.
+    (signed.filter("n > 0").groupBy("digest").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "row_key")).alias("f"))
+     .select("digest", "f.*").orderBy("no_id", "doc_id", "row").withColumn("node", F.monotonically_increasing_id())
+     .select("node", "digest", F.col("doc_id").alias("first"), F.col("row").alias("first_row"), F.col("row_key").alias("first_key"))
+     .write.parquet(f"{path}/classes"))
     classes = spark.read.parquet(f"{path}/classes")
-    distinct = signed.join(classes.filter("n > 0 and first = doc_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    distinct = signed.select("row", "keys", "sign").join(classes.select("node", F.col("first_row").alias("row")), "row").drop("row")
 
-    shared = (distinct.select("doc_id", F.posexplode("keys").alias("at", "key"))
+    shared = (distinct.select("node", F.posexplode("keys").alias("at", "key"))
               .withColumn("many", F.count("*").over(Window.partitionBy("key"))).filter("many > 1"))
     blocks = F.ceil(F.col("many") / BLOCK).cast("int")
-    cells = (shared.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    cells = (shared.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("doc_id", "at", "block", (F.col("block") == F.col("other")).alias("whole"),
+             .select("node", "at", "block", (F.col("block") == F.col("other")).alias("whole"),
                      F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
-    (cells.join(distinct.select("doc_id", "keys", "sign"), "doc_id").repartition("cell").sortWithinPartitions("cell")
-     .mapInArrow(_close_pairs(chunks, _most_differences(percent / 100)), "cell long, doc_id long, partners array<long>")
+    (cells.join(distinct, "node").repartition("cell").sortWithinPartitions("cell")
+     .mapInArrow(_close_pairs(chunks, _most_differences(percent / 100)), "cell long, node long, partners array<long>")
      .write.parquet(f"{path}/close"))
     close = spark.read.parquet(f"{path}/close")
 
-    close.select("doc_id").distinct().write.parquet(f"{path}/compared")
-    compared = spark.read.parquet(f"{path}/compared")  # as a table, Spark knows how small it is
+    # As a table, Spark knows how small it is.
+    (classes.join(close.select("node").distinct(), "node", "left_semi").select("node", "first", F.col("first_key").alias("row_key"))
+     .write.parquet(f"{path}/compared"))
+    compared = spark.read.parquet(f"{path}/compared")
+    compared.select(F.coalesce("first", "row_key").alias("id")).distinct().write.parquet(f"{path}/ids")
 
     def values(texts: pa.Array) -> pa.Array:
         hasher = WordHasher(WHITE_SPACE)
         return pa.array([shingles(hasher.hashes(t.as_buffer().to_pybytes()), words).tobytes() for t in texts], pa.binary())
 
-    sets = (docs.select("doc_id", "text").filter("text is not null").join(compared, "doc_id", "left_semi")
-            .select("doc_id", F.arrow_udf(values, "binary")(F.col("text").cast("binary")).alias("values")))
-    links = (close.join(sets, "doc_id").repartition("cell").sortWithinPartitions("cell")
+    # Ids take less room than row keys, so most texts are left out by id.  A repeated row has its text read once.
+    texts = (docs.filter("text is not null").select("doc_id", row_key(), "text")
+             .join(spark.read.parquet(f"{path}/ids"), F.coalesce("doc_id", "row_key") == F.col("id"), "left_semi")
+             .select("row_key", "text").join(compared.select("node", "row_key"), "row_key"))
+    if not signed.join(compared, "row_key", "left_semi").groupBy("row_key").count().filter("count > 1").isEmpty():
+        texts = texts.groupBy("node").agg(F.first("text").alias("text"))
+    sets = texts.select("node", F.arrow_udf(values, "binary")(F.col("text").cast("binary")).alias("values"))
+    links = (close.join(sets, "node").repartition("cell").sortWithinPartitions("cell")
              .mapInArrow(_confirm(percent), "a long, b long"))
-    joined = components(links).withColumnRenamed("node", "first")
-    component = F.coalesce("component", "first")
-    return classes.join(joined, "first", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
+    tops = classes.select(F.col("node").alias("component"), F.col("first").alias("top"), F.col("first_row").alias("top_row"))
+    joined = components(links).join(tops, "component").select("node", "top", "top_row")
+    owners = classes.join(joined, "node", "left").select(
+        "digest", F.when(F.col("top_row").isNull(), F.col("first")).otherwise(F.col("top")).alias("component_id"),
+        F.coalesce("top_row", "first_row").alias("kept_row"))
+    return signed.select("row", "doc_id", "row_key", "n", "digest").join(owners, "digest", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.coalesce(F.col("row") == F.col("kept_row"), F.lit(True)).alias("kept"), "row_key")
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sheetseries.llm import (
     components, decontaminate, language, licences, main_text, near_duplicates, neighbours, packing, page_blocks, quality, token_store,
     tokens, url_rules)
@@ -135,6 +136,17 @@ def test_near_duplicates(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got} == {(k, len(sets[k]), g, k == g) for k, g in enumerate(group)}
 
 
+def test_repeated_and_missing_ids(spark):
+    a, b, c, d = made_texts(8, 5)[1:3] + made_texts(8, 6)[1:3]
+    rows = [(1, a), (1, a), (1, a), (2, b), (3, b), (3, c), (None, d), (None, a), (4, ""), (None, None)]
+    docs = spark.createDataFrame([(k, t, "en", "own") for k, t in rows], DOCS)
+    got = near_duplicates.near_duplicates(docs)
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got.collect()) == [
+        (0, 0, True), (0, 0, True), (0, 1, False), (1, 1, False), (1, 1, False), (1, 1, True), (2, 2, True), (3, 2, False), (3, 3, True), (4, 4, True)]
+    left = corpus_pipeline.drop_near_duplicates(spark, docs.filter("text <> ''"), "")
+    assert left.columns == docs.columns and sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted([(1, a), (2, b), (3, c), (0, d)])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(100, 99), (100, 100)], "a long, b long")
     assert {tuple(r) for r in components.components(links).collect()} == {(k, 1) for k in range(2, 61)} | {(100, 99)}
