@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import session
 from .joins import join_null_safe
+from .store import read_if_present
 
 # Outcomes in the order they are checked.
 OUTCOMES = ("no_sender", "no_mail", "file_missing", "ingest_failed", "success")
@@ -42,20 +44,19 @@ def ingest_audit(
     )
     rows = F.when(F.col("outcome") == "success", F.coalesce("__rows", F.lit(0))).otherwise(0).cast("bigint")
     out = out.withColumn("outcome", outcome).withColumn("rows", rows)
-    # One row per subscription (registry-sized), so the cycle totals are a window over all of them.
-    cycle = Window.partitionBy()
-    return (
-        out.withColumn("successes", F.count(F.when(F.col("outcome") == "success", 1)).over(cycle))
-        .withColumn("total", F.count(F.lit(1)).over(cycle))
-        .select("client", "region", "outcome", "rows", "successes", "total")
-    )
+    out = session.saved(out.select("client", "region", "outcome", "rows"), "outcomes")
+    successes, total = out.agg(F.count_if(F.col("outcome") == "success"), F.count("*")).first()
+    return out.withColumn("successes", F.lit(successes).cast("long")).withColumn("total", F.lit(total).cast("long"))
 
 
 def append_ingest_log(outcomes: DataFrame, chosen: DataFrame, path: str, created_at: dt.datetime) -> None:
-    """Append one ingest-log row per subscription outcome (provider, pair, sender, mail, status)."""
+    """Append one ingest-log row per subscription outcome (provider, pair, sender, mail, status).
+
+    A cycle is known by ``created_at``: run again, it logs only subscriptions that it hasn't logged yet.
+    """
     details = chosen.select("client", "region", "best_key", "received")
     rows = join_null_safe(outcomes, details, ["client", "region"], "left")
-    rows.select(
+    rows = rows.select(
         F.lit("mailbox").alias("provider"),
         "client",
         "region",
@@ -65,4 +66,8 @@ def append_ingest_log(outcomes: DataFrame, chosen: DataFrame, path: str, created
         F.when(F.col("outcome") != "success", F.col("outcome")).alias("error_text"),
         F.col("rows"),
         F.lit(created_at).alias("created_at"),
-    ).write.mode("append").parquet(path)
+    )
+    log = read_if_present(rows.sparkSession, path)
+    if log is not None:
+        rows = join_null_safe(rows, log.where(F.col("created_at") == F.lit(created_at)), ["client", "region"], "left_anti")
+    rows.write.mode("append").parquet(path)

@@ -32,6 +32,8 @@ _ISO = (
 )
 # Days between the spreadsheet serial-date epoch (1899-12-30) and 1970-01-01.
 _SERIAL_EPOCH_DAYS = 25569
+# Serial days of the years 1 to 9999; other numbers are no times.
+_SERIAL_DAYS = (-693593, 2958465)
 
 
 def is_log_file(name: Column) -> Column:
@@ -80,7 +82,8 @@ def _iso_instant(t: Column) -> Column:
 
 
 def _serial_instant(t: Column) -> Column:
-    days = parse_number(t)
+    number = parse_number(t)
+    days = F.when(number.between(*_SERIAL_DAYS), number)
     secs = F.floor(F.round((days - F.lit(_SERIAL_EPOCH_DAYS)) * F.lit(86400), 6))
     return F.when(days.isNotNull(), F.timestamp_seconds(secs))
 
@@ -160,19 +163,28 @@ def log_readings(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     return v.select("file_id", "sheet_name", "parameter", "ts_utc", parse_number(F.col("text")).alias("value"))
 
 
-def merge_log_sheets(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+def _rank_in(order: Sequence[str], name: Column) -> Column:
+    """The place of ``name`` in ``order``; names that are not in it come after all of them."""
+    rank = F.lit(len(order))
+    for place, wanted in reversed(list(enumerate(order))):
+        rank = F.when(name == wanted, place).otherwise(rank)
+    return rank.alias("rank")
+
+
+def merge_log_sheets(cells: DataFrame, sheets: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Per file and instant, a map ``{sheet}_{header}`` -> cell text over all chosen sheets.
 
     Every instant kept in any chosen sheet appears, with an empty map when its
     row has no other non-blank cell.  The full outer merge on time is one
     grouping by (file, instant), so any number of sheets merges in one shuffle.
+    Columns stand in workbook order, but those of the sheets named in ``order`` come first, in that order.
     """
     c = _chosen_cells(cells, sheets).where(F.col("is_last"))
     filled = (F.col("col_idx") != F.col("time_col")) & ~is_blank("text")
     entry = F.when(
         filled,
         F.struct(
-            F.col("sheet_idx"), F.col("col_idx"),
+            _rank_in(order, F.col("sheet_name")), F.col("sheet_idx"), F.col("col_idx"),
             F.concat_ws("_", F.col("sheet_name"), F.coalesce(F.col("parameter"), F.lit(""))).alias("k"),
             F.col("text").alias("v"),
         ),

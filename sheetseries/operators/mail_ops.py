@@ -12,7 +12,8 @@ from ..sources.mailbox import latest_export, scan_mailbox
 
 # Attachment names that are spreadsheets (matched at the end of the name, any case).
 SPREADSHEET_SUFFIX = r"(?i)(\.(xlsx|xls|xlsm|xlsb|csv))$"
-_MESSAGE_ID_LINE = r"(?im)^[ \t]*message-id[ \t]*:([^\r\n]*)"
+# The Message-ID header with the lines that continue it, which begin with a space or tab.
+_MESSAGE_ID_HEADER = r"(?im)^message-id[ \t]*:([^\r\n]*(?:(?:\r\n|\r|\n)[ \t][^\r\n]*)*)"
 
 
 def sender_address(smtp: Column, sender_type: Column, exchange: Column, raw: Column) -> Column:
@@ -25,11 +26,10 @@ def sender_address(smtp: Column, sender_type: Column, exchange: Column, raw: Col
 
 
 def header_message_id(headers: Column) -> Column:
-    """The Message-ID from raw headers: the first ``<...>`` token of that line, else its trimmed value."""
-    rest = F.regexp_extract(headers, _MESSAGE_ID_LINE, 1)
-    has_line = F.regexp_like(headers, F.lit(_MESSAGE_ID_LINE))
-    token = F.regexp_extract(rest, r"<[^>]*>", 0)
-    return F.when(has_line, F.when(token != "", token).otherwise(blank_to_null(strip_ws(rest))))
+    """The Message-ID from raw headers, unfolded: its first ``<...>`` token, else its trimmed value."""
+    value = F.regexp_replace(F.regexp_extract(headers, _MESSAGE_ID_HEADER, 1), r"[\r\n]", "")
+    token = F.regexp_extract(value, r"<[^>]*>", 0)
+    return F.when(token != "", token).otherwise(blank_to_null(strip_ws(value)))
 
 
 def with_identity(mails: DataFrame) -> DataFrame:
@@ -273,15 +273,15 @@ IDENTIFY_MESSAGES_SQL = rf"""
 WITH l AS ({_LATEST_EXPORT_SQL}),
 h AS (
   SELECT *, {_SENDER_SQL} AS sender,
-         regexp_matches(coalesce(headers, ''), '(?im)^[ \t]*message-id[ \t]*:') AS has_line,
-         regexp_extract(coalesce(headers, ''), '(?im)^[ \t]*message-id[ \t]*:([^\r\n]*)', 1) AS rest
+         regexp_replace(regexp_extract(coalesce(headers, ''),
+           '(?im)^message-id[ \t]*:([^\r\n]*(?:(?:\r\n|\r|\n)[ \t][^\r\n]*)*)', 1), '[\r\n]', '', 'g') AS rest
   FROM l
 ),
 i AS (
   SELECT entry_id, sender,
          coalesce(
            CASE WHEN NOT regexp_matches(coalesce(internet_message_id, ''), '^\s*$') THEN internet_message_id END,
-           CASE WHEN has_line THEN coalesce(nullif(regexp_extract(rest, '<[^>]*>', 0), ''), nullif(trim(rest), '')) END
+           nullif(regexp_extract(rest, '<[^>]*>', 0), ''), nullif(trim(rest), '')
          ) AS internet_id,
          CASE WHEN octet_length(search_key) > 0 THEN lower(hex(search_key)) END AS search_key_hex
   FROM h

@@ -53,9 +53,10 @@ def registry_catalog(flat: DataFrame) -> DataFrame:
     )
 
 
-def mask_registry(flat: DataFrame) -> DataFrame:
-    """Public registry view: senders masked before the ``@``."""
-    return flat.select("client", "region", mask_address("sender").alias("sender_masked"), "legacy")
+def mask_registry(flat: DataFrame, include_senders: bool = False) -> DataFrame:
+    """Public registry view: senders masked before the ``@``; with ``include_senders`` also as they are."""
+    raw = ["sender"] if include_senders else []
+    return flat.select("client", "region", mask_address("sender").alias("sender_masked"), "legacy", *raw)
 
 
 def plan_subscriptions(entries: DataFrame, hint: str = DEFAULT_HINT, hours: int = DEFAULT_HOURS) -> DataFrame:
@@ -81,12 +82,15 @@ def request_pairs(requests: DataFrame) -> DataFrame:
     )
 
 
-def resolve_senders(pairs: DataFrame, entries: DataFrame, fallback: bool = False) -> DataFrame:
+def resolve_senders(
+    pairs: DataFrame, entries: DataFrame, fallback: bool = False, legacy: DataFrame | None = None
+) -> DataFrame:
     """The expected sender of each distinct pair.
 
     Strict: a region's own sender, or the client's sender only for a region-less
     pair.  With ``fallback`` a regional pair without its own sender takes the
-    client's.  Values are trimmed, case kept; blanks and non-strings are NULL.
+    client's.  A pair without either takes its sender from ``legacy`` (client, region, sender), if given.
+    Values are trimmed, case kept; blanks and non-strings are NULL.
     """
     flat = scan_registry(entries).where(~F.coalesce(F.col("legacy"), F.lit(False)) | F.col("region").isNull())
     own = flat.select("client", "region", stripped_or_null("sender").alias("own"))
@@ -100,7 +104,12 @@ def resolve_senders(pairs: DataFrame, entries: DataFrame, fallback: bool = False
         sender = F.coalesce(F.col("own"), F.col("client_sender"))
     else:
         sender = F.col("own")
-    return out.select("client", "region", sender.alias("sender"))
+    out = out.select("client", "region", sender.alias("sender"))
+    if legacy is None:
+        return out
+    old = legacy.groupBy("client", "region").agg(F.min(stripped_or_null("sender")).alias("old"))
+    return join_null_safe(out, old, ["client", "region"], "left").select(
+        "client", "region", F.coalesce("sender", "old").alias("sender"))
 
 
 def subscription_pairs(entries: DataFrame, requests: DataFrame | None = None) -> DataFrame:

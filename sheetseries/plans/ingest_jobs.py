@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .. import session
 from ..functions.text import blank_to_null, stripped_or_null
 from ..operators import mail_ops, registry_ops, store
+from ..operators.corrections import reading_revisions
 from ..operators.files import archive_pairs
 from ..operators.joins import join_null_safe
 from ..operators.reshape import ingest_counts, report_readings, stamp_provenance
@@ -25,6 +26,8 @@ from ..sources.workbooks import decode_cells
 from .mail_jobs import DEFAULT_NOW, subscriptions_with_senders
 
 UNKNOWN_MESSAGE = "<unknown>"
+# Which of several readings of one key was written last.
+ORDER = ["file_order", "col_idx", "row_idx"]
 # Archived files that can be read as reports.
 INGESTIBLE = r"(?i)\.(xlsx|xlsm|csv)$"
 
@@ -111,7 +114,7 @@ def run_ingest_counts(spark: SparkSession, tables: str, now: dt.datetime = DEFAU
 
 def _merge(spark: SparkSession, tables: str, offered: DataFrame) -> DataFrame:
     stored = read_table(spark, tables, "stored_readings")
-    return store.merge_readings(stored, offered, ["file_order", "col_idx", "row_idx"])
+    return store.merge_readings(stored, offered, ORDER)
 
 
 def run_ingest_mailbox_cycle(spark: SparkSession, tables: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
@@ -128,6 +131,13 @@ def run_backfill_mailbox_all(spark: SparkSession, tables: str, now: dt.datetime
     return _merge(spark, tables, offered)
 
 
+def run_reading_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every change of a reading's value across the stored table and all report mails, with the mail that made it."""
+    session.prepare(spark)
+    _, offered = _offered(spark, tables, all_match_stamps(spark, tables))
+    return reading_revisions(read_table(spark, tables, "stored_readings"), offered)
+
+
 def request_subscriptions(spark: SparkSession, tables: str) -> DataFrame:
     """Valid on-demand requests as subscriptions, each with its own clock (requested_at)."""
     entries = read_table(spark, tables, "registry_entries")
@@ -218,18 +228,29 @@ def run_refresh_touched_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Daily statistics recomputed only for the series and dates an archive ingest touched."""
     session.prepare(spark)
     _, _, offered = archive_offered(spark, read_table(spark, tables, "report_archive"))
-    offered = session.cut(offered)
-    merged = _merge(spark, tables, offered)
-    return touched_daily_stats(merged, offered)
+    offered = session.saved(offered.select(*READING_COLUMNS, *ORDER), "offered")
+    touched = touched_series(offered)
+    # Of the stored table, only the touched series and dates are merged.
+    stored = of_series(read_table(spark, tables, "stored_readings"), touched)
+    return touched_daily_stats(store.merge_readings(stored, offered, ORDER), offered)
+
+
+def touched_series(offered: DataFrame) -> DataFrame:
+    """The distinct (series, date) pairs of the readings; a blank region is none, as in the statistics."""
+    region = blank_to_null("region")
+    return offered.withColumn("region", region).select(*SERIES, F.to_date("ts_utc").alias("date")).distinct()
+
+
+def of_series(readings: DataFrame, touched: DataFrame) -> DataFrame:
+    """The readings of the given (series, date) pairs, unchanged."""
+    rows = readings.withColumnRenamed("region", "own_region").withColumn("region", blank_to_null("own_region"))
+    rows = join_null_safe(rows.withColumn("date", F.to_date("ts_utc")), touched, SERIES + ["date"], "left_semi")
+    return rows.drop("region", "date").withColumnRenamed("own_region", "region").select(*readings.columns)
 
 
 def touched_daily_stats(readings: DataFrame, offered: DataFrame) -> DataFrame:
     """Daily statistics of ``readings`` restricted to the (series, date) pairs ``offered`` touched."""
-    region = blank_to_null("region")  # a blank region is none, as in the statistics themselves
-    touched = offered.withColumn("region", region).select(*SERIES, F.to_date("ts_utc").alias("date")).distinct()
-    rows = readings.withColumn("region", region).withColumn("date", F.to_date("ts_utc"))
-    rows = join_null_safe(rows, touched, SERIES + ["date"], "left_semi").drop("date")
-    return daily_stats(rows)
+    return daily_stats(of_series(readings, touched_series(offered)))
 
 
 def ingest_archive_files(spark: SparkSession, archive: DataFrame, table_path: str) -> tuple[list[str], DataFrame, DataFrame]:
@@ -242,7 +263,7 @@ def ingest_archive_files(spark: SparkSession, archive: DataFrame, table_path: st
     session.prepare(spark)
     stamps, cells, offered = archive_offered(spark, archive)
     offered = session.cut(offered)
-    months = store.upsert_readings(spark, table_path, offered, ["file_order", "col_idx", "row_idx"])
+    months = store.upsert_readings(spark, table_path, offered, ORDER)
     errors = cells.where(F.col("error").isNotNull()).select("file_id", "error").join(
         stamps.select("file_id", "path"), "file_id"
     )
@@ -254,7 +275,7 @@ def backfill(spark: SparkSession, tables: str, table_path: str, now: dt.datetime
     """Apply every matching report mail, in arrival order, to the table at ``table_path``."""
     session.prepare(spark)
     _, offered = _offered(spark, tables, all_match_stamps(spark, tables, now))
-    return store.upsert_readings(spark, table_path, offered, ["file_order", "col_idx", "row_idx"])
+    return store.upsert_readings(spark, table_path, offered, ORDER)
 
 
 def ingest_requests(spark: SparkSession, tables: str, table_path: str) -> tuple[DataFrame, list[str]]:
@@ -267,7 +288,7 @@ def ingest_requests(spark: SparkSession, tables: str, table_path: str) -> tuple[
         read_table(spark, tables, "fetch_requests"), read_table(spark, tables, "registry_entries")
     )
     _, offered = _offered(spark, tables, requested_stamps(spark, tables))
-    months = store.upsert_readings(spark, table_path, offered, ["file_order", "col_idx", "row_idx"])
+    months = store.upsert_readings(spark, table_path, offered, ORDER)
     return status, months
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
-from ..operators import mail_ops, registry_ops
+from ..operators import mail_ops, registry_ops, senders
 from ..operators.joins import join_null_safe
 from ..sources.mailbox import scan_mailbox
 from ..sources.registry import scan_registry
@@ -123,3 +123,13 @@ def run_recent_mail_per_sender(
 def run_sender_counts(spark: SparkSession, tables: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Mails of the lookback window per lower-cased sender."""
     return mail_ops.sender_counts(mail_ops.scanned_senders(_mail(spark, tables), now, 240))
+
+
+def run_sender_mismatch_mail(spark: SparkSession, tables: str) -> DataFrame:
+    """Report-like mails whose sender is not the one that the registry has for the pair they name."""
+    needed = ["entry_id", "exported_at", "item_class", "received", "subject", "smtp_address", "sender_type",
+              "exchange_address", "sender_address", "attachments"]
+    mails = mail_ops.with_first_spreadsheet(scan_mailbox(_mail(spark, tables).select(*needed), None, None))
+    sender = mail_ops.sender_address(*[F.col(c) for c in ("smtp_address", "sender_type", "exchange_address", "sender_address")])
+    mails = mails.where(F.col("first_sheet").isNotNull()).select("entry_id", "received", "subject", sender.alias("sender"))
+    return senders.sender_mismatches(mails, subscriptions_with_senders(spark, tables))

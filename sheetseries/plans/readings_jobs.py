@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import session
-from ..operators import catalogs, readings, slots, stats
+from ..operators import catalogs, corrections, readings, slots, stats, store, unusual
 from ..sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -149,3 +149,17 @@ def run_stats_over_fetch_window(
 ) -> DataFrame:
     """Daily statistics of the readings received within the lookback."""
     return stats.stats_of_received(_readings(spark, tables), now, hours)
+
+
+def run_unusual_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings far from their series' values on its last seven days with data."""
+    return unusual.unusual_readings(_readings(spark, tables))
+
+
+def run_repair_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored readings repaired in a fresh table, with the numbers of dropped and moved rows in a table beside it."""
+    stored, path = _readings(spark, tables), f"{session.run_dir(spark, 'repair')}/readings"
+    store.write_readings(stored, path)
+    counts = corrections.repair_table(spark, path)
+    spark.createDataFrame([tuple(counts.values())], ", ".join(f"{name} long" for name in counts)).write.parquet(f"{path}_repairs")
+    return store.read_readings(spark, path)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import session
 from ..operators import registry_ops as ops
-from ..sources.registry import scan_registry
-from ..sources.tables import read_table
+from ..operators.registry_history import edit_history
+from ..sources.registry import read_registry_entries, scan_registry
+from ..sources.tables import read_table, table_path
 
 
 def _entries(spark: SparkSession, tables: str) -> DataFrame:
+    """The registry; without one there are no clients, which is no failure."""
     session.prepare(spark)
-    return read_table(spark, tables, "registry_entries")
+    return read_registry_entries(spark, table_path(tables, "registry_entries"))
 
 
 def run_scan_registry(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,15 +77,18 @@ def run_apply_registry_edits(spark: SparkSession, tables: str) -> DataFrame:
     return ops.apply_registry_edits(entries, read_table(spark, tables, "registry_edits"))
 
 
+def run_registry_edit_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every admin edit's outcome, and the client's whole document after it."""
+    return edit_history(_entries(spark, tables), read_table(spark, tables, "registry_edits"))[0]
+
+
 def replay_registry_edits(spark: SparkSession, registry_path: str, edits: DataFrame, out_path: str) -> DataFrame:
     """Apply a change log to the registry at ``registry_path`` and write the new registry to ``out_path``.
 
-    Invalid edits are dropped, never fatal.  Returns the new registry in flat form.
+    Invalid edits are dropped, never fatal.  Documents that no edit changed are written as they were, and
+    edited ones keep all members that no edit names.  Returns the history of the edits.
     """
-    from ..sources.registry import read_registry_entries, registry_documents
-
     session.prepare(spark)
-    flat = ops.apply_registry_edits(read_registry_entries(spark, registry_path), edits)
-    flat = session.cut(flat)
-    registry_documents(flat).write.mode("overwrite").parquet(out_path)
-    return flat
+    history, documents = edit_history(read_registry_entries(spark, registry_path), edits)
+    documents.write.mode("overwrite").parquet(out_path)
+    return history

@@ -91,7 +91,7 @@ def test_fetch_cycle_archives_logs_and_is_repeatable(spark, small, scratch):
     assert len(filed) == successes
     again = cycle.fetch_cycle(spark, small, table, archive, log)
     assert again.rewritten_months == []
-    assert spark.read.parquet(log).count() == 2 * first.audit.count()
+    assert spark.read.parquet(log).count() == first.audit.count()
     expected = cycle.run_cycle_in_fresh_folder(spark, small)
     assert _bag(store.read_readings(spark, table)) == _bag(expected)
 
