@@ -85,11 +85,17 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
 
 
 def _rows(z: zipfile.ZipFile, part: str) -> Iterator:
-    """Row elements of a worksheet part, streamed one at a time."""
+    """Row elements of a worksheet part, streamed one at a time; rows that were read are let go."""
+    rows = None
     with z.open(part) as fh:
-        for _, elem in ET.iterparse(fh, events=("end",)):
-            if elem.tag == f"{_MAIN}row":
+        for event, elem in ET.iterparse(fh, events=("start", "end")):
+            if event == "start":
+                if elem.tag == f"{_MAIN}sheetData":
+                    rows = elem
+            elif elem.tag == f"{_MAIN}row":
                 yield elem
+                if rows is not None:
+                    rows.clear()
 
 
 def _sheets(z: zipfile.ZipFile) -> list[tuple[str, str]]:

@@ -10,7 +10,9 @@ for a file that cannot be decoded.  Everything after decoding is plain Spark.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -42,41 +44,47 @@ _ARROW_CELLS = pa.schema(
 )
 
 
-# Cells per output batch, so one large workbook never becomes one huge Arrow batch.
+# Cells held at a time.  A file with more is read to its end first, then once more to send its cells.
 _OUTPUT_ROWS = 100_000
 
 
+def _batch(file_id: int, cells: Iterable[tuple], error: str | None = None) -> pa.RecordBatch:
+    columns = list(zip(*((file_id, *cell, error) for cell in cells)))
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW_CELLS)], schema=_ARROW_CELLS)
+
+
+def _file_batches(file_id: int, name: str | None, content: bytes | None) -> Iterator[pa.RecordBatch]:
+    """A file's cells in batches, or one error row if any part of it is unreadable."""
+    try:
+        cells = decode_file(name, content)
+        held = list(islice(cells, _OUTPUT_ROWS))
+        more = next(cells, None) is not None
+        if more:
+            deque(cells, maxlen=0)  # so that a broken end shows before any cell is sent
+    except Exception as fault:  # any unreadable file becomes an error row
+        yield _batch(file_id, [(None,) * 6], f"{type(fault).__name__}: {fault}")
+        return
+    if not more:
+        if held:
+            yield _batch(file_id, held)
+        return
+    del held
+    cells = decode_file(name, content)
+    while part := list(islice(cells, _OUTPUT_ROWS)):
+        yield _batch(file_id, part)
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cols = {name: [] for name in _ARROW_CELLS.names}
+    waiting: list[pa.RecordBatch] = []  # small files are sent together
     for batch in batches:
-        ids = batch.column("file_id").to_pylist()
-        names = batch.column("name").to_pylist()
-        contents = batch.column("content")
-        for i, file_id in enumerate(ids):
-            try:
-                cells = list(decode_file(names[i], contents[i].as_py()))
-            except Exception as exc:  # any unreadable file becomes an error row
-                cells = None
-                error = f"{type(exc).__name__}: {exc}"
-            if cells is None:
-                row = (file_id, None, None, None, None, None, None, error)
-                for name, value in zip(_ARROW_CELLS.names, row):
-                    cols[name].append(value)
-                continue
-            for sheet_idx, sheet_name, row_idx, col_idx, text, kind in cells:
-                cols["file_id"].append(file_id)
-                cols["sheet_idx"].append(sheet_idx)
-                cols["sheet_name"].append(sheet_name)
-                cols["row_idx"].append(row_idx)
-                cols["col_idx"].append(col_idx)
-                cols["text"].append(text)
-                cols["kind"].append(kind)
-                cols["error"].append(None)
-            if len(cols["file_id"]) >= _OUTPUT_ROWS:
-                yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_CELLS)
-                cols = {name: [] for name in _ARROW_CELLS.names}
-    if cols["file_id"]:
-        yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_CELLS)
+        for file_id, name, content in zip(batch.column("file_id").to_pylist(), batch.column("name").to_pylist(), batch.column("content")):
+            for part in _file_batches(file_id, name, content.as_py()):
+                waiting.append(part)
+                if sum(map(len, waiting)) >= _OUTPUT_ROWS:
+                    yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+                    waiting = []
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
 
 
 def spreadsheet_files(files: DataFrame) -> DataFrame:
@@ -87,15 +95,11 @@ def spreadsheet_files(files: DataFrame) -> DataFrame:
 def decode_cells(files: DataFrame) -> DataFrame:
     """Decode every file of ``files`` (file_id, name, content) into the cells table.
 
-    Decoding is CPU-bound Python, so when the input arrives in fewer partitions
-    than the cluster has cores (a few large Parquet splits), the files are
-    first spread over the cores; large inputs keep their own splits.
+    Decoding is CPU-bound Python, so the files are first dealt over all cores: a table of attachments may
+    well lie in a few large splits.
     """
     src = files.select(F.col("file_id").cast("long"), F.col("name"), F.col("content"))
-    cores = src.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < cores:
-        src = src.repartition(cores, "file_id")
-    return src.mapInArrow(_decode_batches, CELLS)
+    return src.repartition("file_id").mapInArrow(_decode_batches, CELLS)
 
 
 def by_file(cells: DataFrame) -> DataFrame:
