@@ -146,7 +146,8 @@ def train_language_model(labelled: DataFrame, per_language: int = 500, least: in
         yield from counted()
 
     counts = (sample.mapInArrow(count, "lang string, kind int, hash long, n long").groupBy("kind", "hash", "lang")
-              .agg(F.sum("n").alias("n")).groupBy("kind", "hash").pivot("lang", languages or ["und"]).sum("n").fillna(0))
+              .agg(F.sum("n").alias("n")).withColumn("number", F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")))
+              .groupBy("kind", "hash").pivot("number", [*range(1, len(languages) + 1)] or [0]).sum("n").fillna(0))
     table = counts.filter(sum((F.col(f"`{c}`") for c in counts.columns[2:]), F.lit(0)) >= least).toArrow()
     kinds, hashes = table["kind"].to_numpy(), table["hash"].to_numpy().view(np.uint64)
     seen = np.stack([c.to_numpy() for c in table.columns[2:]], 1).astype(float)

@@ -37,13 +37,13 @@ class TextEncoder:
 
     Byte-level tokenizers cut a text at every single space before merging, so the ids of a text
     are those of its words in a row.  Words recur, so each is encoded once and remembered, up
-    to ``remember`` words.  Other tokenizers get the whole text.  Names of special tokens inside
-    a text are ordinary text.
+    to ``remember`` words.  Other tokenizers get the whole text, and so do texts that hold the name
+    of an added token, which the tokenizer cuts out first.
     """
 
     def __init__(self, vocabulary: str, remember: int = 800_000) -> None:
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         kind = self._tokenizer.pre_tokenizer
         self._by_word = isinstance(kind, pre_tokenizers.ByteLevel) and kind.use_regex \
             and not kind.add_prefix_space and self._tokenizer.normalizer is None
@@ -59,7 +59,7 @@ class TextEncoder:
         return b"".join([token.id.to_bytes(4, "little") for token in self._model.tokenize(piece)])
 
     def encode(self, text: str) -> bytes:
-        if not self._by_word:
+        if not self._by_word or any(name in text for name in self._added):
             return self._encode(text)
         first, *rest = _GAP.split(text)
         return self._encode(first) + b"".join(map(self._words.__getitem__, rest))
