@@ -31,7 +31,8 @@ def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
     """``docs`` but for the row keys in ``dropped``, which become a table first, so that Spark knows how few they are."""
     path = run_dir(docs.sparkSession, name)
     dropped.select(F.col("row_key").alias("key")).distinct().write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), row_key() == F.col("key"), "left_anti")
+    keys = docs.sparkSession.read.parquet(path)
+    return docs.join(keys, row_key() == keys["key"], "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -59,7 +60,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     if repeated.isEmpty():
         return once
     # Rows that repeat both id and text share their key, so one of them is taken.
-    rows = docs.join(repeated, row_key() == F.col("key"), "left_semi").groupBy(row_key()).agg(F.first(F.struct("*")).alias("row"))
+    rows = docs.join(repeated, row_key() == repeated["key"], "left_semi").groupBy(row_key()).agg(F.first(F.struct("*")).alias("row"))
     return once.unionByName(rows.select("row.*"))
 
 
