@@ -50,6 +50,18 @@ def signature(values: np.ndarray) -> np.ndarray:
     return mixed(least)
 
 
+def pack_places(sign: np.ndarray) -> bytes:
+    """Four bits of each place.  Equal places stay equal, and unequal ones look equal once in 16 times."""
+    low = (sign & np.uint64(15)).astype(np.uint8)
+    return (low[0::2] | low[1::2] << 4).tobytes()
+
+
+def unpack_places(packed: list[bytes]) -> np.ndarray:
+    """A row of places for each signature."""
+    both = np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), PLACES // 2)
+    return np.stack([both & 15, both >> 4], 2).reshape(len(packed), PLACES)
+
+
 def index_keys(sign: np.ndarray, chunks: int) -> np.ndarray:
     """A key for each chunk and each place in it that may differ."""
     places = sign[: chunks * CHUNK].reshape(chunks, CHUNK) & np.uint64(0xFFFF)
@@ -72,7 +84,7 @@ def _sign(words: int, chunks: int):
             if len(values):
                 places = signature(values)
                 digest = np.array([np.bitwise_xor.reduce(mixed(values)), np.add.reduce(mixed(values ^ _FACTORS[0]))]).tobytes()
-                rows.append((len(values), digest, index_keys(places, chunks).view(np.int64), places.astype(np.uint8).tobytes()))
+                rows.append((len(values), digest, index_keys(places, chunks).view(np.int64), pack_places(places)))
             else:
                 rows.append((0, None, None, None))
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kind)] if rows else
@@ -110,7 +122,7 @@ def _close_pairs(chunks: int, most: int):
             n = len(group)
             ids, block, at = group["node"].to_numpy(), group["block"].to_numpy(), group["at"][0].as_py()
             whole = group["whole"][0].as_py()
-            sign = np.frombuffer(b"".join(group["sign"].to_pylist()), np.uint8).reshape(n, PLACES)
+            sign = unpack_places(group["sign"].to_pylist())
             keys = np.array(group["keys"].to_pylist(), np.int64)
             partners, partnered = [[] for _ in range(n)], np.zeros(n, np.bool_)
             for k in range(n - 1):
@@ -234,5 +246,6 @@ def group_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Group all documents whose runs of three words agree to 85 %."""
-    return near_duplicates(read_corpus(prepare(spark), root, "documents"), words=3, percent=85)
+    """Group all documents whose runs of three words agree to 85 %; those that give their group its number are kept."""
+    grouped = near_duplicates(read_corpus(prepare(spark), root, "documents"), words=3, percent=85)
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
