@@ -72,7 +72,7 @@ def count_pairs(docs: DataFrame) -> DataFrame:
                 if len(words) > 2:
                     held.append(words)
                     size += len(words)
-                if size > 1_000_000:
+                if size > 250_000:
                     yield added()
                     held, size = [], 0
         if held:
@@ -142,11 +142,12 @@ def perplexity(docs: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
     add nothing.  The others are joined with the terms by hash.  Rows with the same doc_id count as one text.
     """
     common = terms.orderBy(F.desc("n"), "key").limit(COMMON).select("key", "term").orderBy("key").toArrow()
-    common_keys, common_terms = common["key"].to_numpy(), common["term"].to_numpy()
-    known = _known_bits(terms)
+    # Broadcast, so that a Python process holds them once for all its tasks.
+    shared = docs.sparkSession.sparkContext.broadcast((common["key"].to_numpy(), common["term"].to_numpy(), _known_bits(terms)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held, size = quality_hasher(), [], 0
+        common_keys, common_terms, known = shared.value
 
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], ["doc_id", "key", "n", "words", "sum"])

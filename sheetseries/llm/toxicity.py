@@ -38,7 +38,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = np.unique(hasher.hashes((text.as_py() or "").encode("utf-8", "replace")))
             held[toxic].append(words)
             size += len(words)
-            if size > 1_000_000:
+            if size > 250_000:
                 yield counts()
                 held, size = ([], []), 0
     if size:
