@@ -242,9 +242,9 @@ def touched_series(offered: DataFrame) -> DataFrame:
 
 
 def of_series(readings: DataFrame, touched: DataFrame) -> DataFrame:
-    """The readings of the given (series, date) pairs, unchanged."""
+    """The readings of the given series and dates, unchanged; ``touched`` may leave out columns of the series."""
     rows = readings.withColumnRenamed("region", "own_region").withColumn("region", blank_to_null("own_region"))
-    rows = join_null_safe(rows.withColumn("date", F.to_date("ts_utc")), touched, SERIES + ["date"], "left_semi")
+    rows = join_null_safe(rows.withColumn("date", F.to_date("ts_utc")), touched, touched.columns, "left_semi")
     return rows.drop("region", "date").withColumnRenamed("own_region", "region").select(*readings.columns)
 
 
@@ -305,3 +305,34 @@ def refresh_daily_stats_table(spark: SparkSession, stats_path: str, readings: Da
     touched = touched.withColumn("stats_month", F.date_format("date", "yyyy-MM"))
     store.replace_rows(spark, stats_path, fresh, SERIES + ["date"], "stats_month", touched)
     return fresh.drop("stats_month")
+
+
+def write_daily_stats(readings: DataFrame, stats_path: str) -> None:
+    """Create a stored table of daily statistics, by month."""
+    stats = daily_stats(readings).withColumn("stats_month", F.date_format("date", "yyyy-MM"))
+    stats.write.partitionBy("stats_month").parquet(stats_path)
+
+
+def read_daily_stats(spark: SparkSession, stats_path: str) -> DataFrame:
+    """The stored daily statistics; dates that lost all their readings are left out."""
+    return spark.read.parquet(stats_path).where("max IS NOT NULL").drop("stats_month")
+
+
+def refresh_stats_of_keys(spark: SparkSession, table_path: str, stats_path: str, keys: DataFrame) -> None:
+    """Bring stored daily statistics up to date after the readings of ``keys`` changed or went.
+
+    Only the touched months are read, and only the touched series and dates computed.  A date without
+    readings keeps a row without values, so that its month is written even if nothing else is left in it.
+    """
+    date = F.to_date("ts_utc").alias("date")
+    touched = session.saved(keys.select("client", blank_to_null("region").alias("region"), "parameter", date).distinct(), "touched")
+    touched = touched.withColumn("stats_month", F.date_format("date", "yyyy-MM"))
+    months = [r[0] for r in touched.select("stats_month").distinct().collect()]
+    if not months:
+        return
+    by = ["client", "region", "parameter", "date"]
+    rows = of_series(store.read_readings(spark, table_path, months), touched.select(*by))
+    fresh = session.saved(daily_stats(rows).withColumn("stats_month", F.date_format("date", "yyyy-MM")), "fresh-stats")
+    old = join_null_safe(spark.read.parquet(stats_path).where(F.col("stats_month").isin(months)), touched, by, "left_semi")
+    gone = join_null_safe(old, fresh, SERIES + ["date"], "left_anti").select(*SERIES, "date", "stats_month")
+    store.replace_rows(spark, stats_path, fresh.unionByName(gone, allowMissingColumns=True), by, "stats_month", touched)
