@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session zone to UTC: all instants, dates and months are UTC.
 
-    The caller owns the session, so jobs set only what their results depend on.
+    The caller owns the session, so jobs set only what their results or their use of disk depend on.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     # A registry entry that repeats a key keeps its last value, as JSON readers do.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # A merged row-log column named twice keeps its last cell.
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    # Jobs of several steps write what they read again, so the shuffle files of a step go as soon as it ends.
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     return spark
 
 
@@ -46,6 +50,20 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/sheetseries/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def passing_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder as ``run_dir`` gives, removed at the end of the ``with`` block.
+
+    For tables that nothing reads later: a DataFrame that leaves the block must not depend on them.
+    """
+    path = run_dir(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
