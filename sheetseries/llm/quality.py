@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import prepare, run_dir
+from ..session import passing_dir, prepare, run_dir
 from .corpus import WordHasher, read_corpus
 from .toxicity import toxic_documents
 
@@ -98,32 +98,41 @@ def _discount(off: list[float]) -> Column:
 
 
 def train(docs: DataFrame) -> tuple[DataFrame, float]:
-    """The model of all texts in ``docs``: terms by hash (key, term, n), and the log probability of an unknown word.
+    """The model of all texts in ``docs``, kept in a table of its own: its terms, and the log probability of an unknown word.
 
     A text's log probability is that of as many unknown words as it has, its end counted as one, plus the
-    terms of all its words, pairs and marks that have one.
+    terms (key, term, n) of all its words, pairs and marks that have one.
     """
-    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "word-model")
-    count_pairs(docs).write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
-    words = pairs.groupBy("word").agg(F.count("*").alias("n"))  # the different words seen before each
-    off, less = _discounts(pairs), _discount(_discounts(words))
-    freed_before = off[0] * F.col("ones") + off[1] * F.col("twos") + off[2] * F.col("more")
-    total, freed, known = words.agg(F.sum("n"), F.sum(less), F.count("*")).first()
-    if not known:
-        return spark.createDataFrame([], "key long, term double, n long"), 0.0
-    unknown = freed / total / (known + 1)
-    alone = words.select("word", ((F.col("n") - less) / total + unknown).alias("alone"))
-    contexts = pairs.groupBy("before").agg(F.first("all").alias("n"), F.first(freed_before / F.col("all")).alias("share"))
-    # A word has what it adds as itself and, as the one before another, the share left to words not seen after it.
-    single = alone.join(contexts, F.col("word") == F.col("before"), "full").select(
-        F.coalesce("word", "before").alias("key"),
-        (F.coalesce(F.log(F.col("alone") / unknown), F.lit(0.0)) + F.coalesce(F.log("share"), F.lit(0.0))).alias("term"),
-        F.coalesce("n", F.lit(0)).alias("n"))
-    gain = pairs.select(F.expr(PAIR_KEY).alias("key"), "word", "n", ((F.col("n") - _discount(off)) / freed_before).alias("gain"))
-    double = gain.join(alone, "word").select("key", F.log1p(F.col("gain") / F.col("alone")).alias("term"), "n")
-    single.unionByName(double).write.parquet(f"{path}/terms")
-    return spark.read.parquet(f"{path}/terms"), math.log(unknown)
+    path = run_dir(docs.sparkSession, "word-model")
+    unknown = write_model(docs, path)
+    return docs.sparkSession.read.parquet(path), unknown
+
+
+def write_model(docs: DataFrame, path: str) -> float:
+    """Write the terms of the model of ``docs`` to ``path``; returns the log probability of an unknown word."""
+    spark = docs.sparkSession
+    with passing_dir(spark, "word-pairs") as passing:
+        count_pairs(docs).write.parquet(passing)
+        pairs = spark.read.parquet(passing)
+        words = pairs.groupBy("word").agg(F.count("*").alias("n"))  # the different words seen before each
+        off, less = _discounts(pairs), _discount(_discounts(words))
+        freed_before = off[0] * F.col("ones") + off[1] * F.col("twos") + off[2] * F.col("more")
+        total, freed, known = words.agg(F.sum("n"), F.sum(less), F.count("*")).first()
+        if not known:
+            spark.createDataFrame([], "key long, term double, n long").write.parquet(path)
+            return 0.0
+        unknown = freed / total / (known + 1)
+        alone = words.select("word", ((F.col("n") - less) / total + unknown).alias("alone"))
+        contexts = pairs.groupBy("before").agg(F.first("all").alias("n"), F.first(freed_before / F.col("all")).alias("share"))
+        # A word has what it adds as itself and, as the one before another, the share left to words not seen after it.
+        single = alone.join(contexts, F.col("word") == F.col("before"), "full").select(
+            F.coalesce("word", "before").alias("key"),
+            (F.coalesce(F.log(F.col("alone") / unknown), F.lit(0.0)) + F.coalesce(F.log("share"), F.lit(0.0))).alias("term"),
+            F.coalesce("n", F.lit(0)).alias("n"))
+        gain = pairs.select(F.expr(PAIR_KEY).alias("key"), "word", "n", ((F.col("n") - _discount(off)) / freed_before).alias("gain"))
+        double = gain.join(alone, "word").select("key", F.log1p(F.col("gain") / F.col("alone")).alias("term"), "n")
+        single.unionByName(double).write.parquet(path)
+    return math.log(unknown)
 
 
 def _known_bits(terms: DataFrame) -> np.ndarray:
@@ -198,8 +207,10 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "perplexity")
     trusted = trusted_ids.select("doc_id").distinct().withColumn("shown", F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0)
     # Merged at every size: the ids grow with the corpus, so they are never sent to all tasks.
-    terms, unknown = train(docs.select("doc_id", "text").join(trusted.filter("shown").hint("merge"), "doc_id", "left_semi"))
-    perplexity(docs, terms, unknown).write.parquet(path)
+    shown = docs.select("doc_id", "text").join(trusted.filter("shown").hint("merge"), "doc_id", "left_semi")
+    with passing_dir(spark, "word-model") as model:
+        unknown = write_model(shown, model)
+        perplexity(docs, spark.read.parquet(model), unknown).write.parquet(path)
     judged = (docs.select("doc_id", "lang").join(spark.read.parquet(path), "doc_id", "left")
               .withColumn("digits", F.length(F.col("words").cast("string"))))
     limits = (judged.join(trusted.filter("not shown"), "doc_id", "left_semi").filter("perplexity is not null").groupBy("lang", "digits")
