@@ -4,16 +4,21 @@ The model predicts each word from the one before it: an interpolated Kneser-Ney
 discounts, whose counts stay in Spark tables at every step.  The log probability of a text is a sum
 with one term for each of its words and word pairs, so the finished model is a table of terms by
 hash, and a join with the words and pairs of all documents gives every document's perplexity.
+
+Counting, finishing and joining each go shard by shard, so that only one shard's rows fill shuffle
+files at a time.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +33,8 @@ MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 _LETTER = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 #: The terms of so many most common words and pairs go to every task, so that no join meets a hot key.
 COMMON = 1 << 20
+#: Words and pairs are dealt into so many shards by their hash.
+SHARDS = 3
 START, END = np.uint64(1), np.uint64(2)
 
 
@@ -50,8 +57,8 @@ def pair_keys(words: np.ndarray) -> np.ndarray:
 PAIR_KEY = "(shiftleft(before, 23) | shiftrightunsigned(before, 41)) ^ word"
 
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """How often each word follows another in all texts: (before, word, n).
+def count_pairs(docs: DataFrame, shard: int) -> DataFrame:
+    """How often each word follows another in all texts: (before, word, n), for the words ``before`` of one shard.
 
     ``ones``, ``twos`` and ``more`` say how many words follow the first one once, twice and more often, ``all`` how
     often any does.  Each task counts its pairs before they are dealt out by their first word.
@@ -62,7 +69,9 @@ def count_pairs(docs: DataFrame) -> DataFrame:
 
         def added() -> pa.RecordBatch:
             before, word = np.concatenate([w[:-1] for w in held]), np.concatenate([w[1:] for w in held])
-            _, first, n = np.unique(np.concatenate([pair_keys(w) for w in held]), return_index=True, return_counts=True)
+            own = before.view(np.int64) % SHARDS == shard
+            before, word = before[own], word[own]
+            _, first, n = np.unique(np.concatenate([pair_keys(w) for w in held])[own], return_index=True, return_counts=True)
             columns = [before[first].view(np.int64), word[first].view(np.int64), n]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["before", "word", "n"])
 
@@ -112,9 +121,14 @@ def write_model(docs: DataFrame, path: str) -> float:
     """Write the terms of the model of ``docs`` to ``path``; returns the log probability of an unknown word."""
     spark = docs.sparkSession
     with passing_dir(spark, "word-pairs") as passing:
-        count_pairs(docs).write.parquet(passing)
-        pairs = spark.read.parquet(passing)
-        words = pairs.groupBy("word").agg(F.count("*").alias("n"))  # the different words seen before each
+        with passing_dir(spark, "trusted-texts") as texts:
+            docs.select("text").write.parquet(texts)
+            for shard in range(SHARDS):
+                count_pairs(spark.read.parquet(texts), shard).write.mode("append").parquet(f"{passing}/pairs")
+        pairs = spark.read.parquet(f"{passing}/pairs")
+        # The different words seen before each.
+        pairs.groupBy("word").agg(F.count("*").alias("n")).write.parquet(f"{passing}/words")
+        words = spark.read.parquet(f"{passing}/words")
         off, less = _discounts(pairs), _discount(_discounts(words))
         freed_before = off[0] * F.col("ones") + off[1] * F.col("twos") + off[2] * F.col("more")
         total, freed, known = words.agg(F.sum("n"), F.sum(less), F.count("*")).first()
@@ -130,18 +144,34 @@ def write_model(docs: DataFrame, path: str) -> float:
             (F.coalesce(F.log(F.col("alone") / unknown), F.lit(0.0)) + F.coalesce(F.log("share"), F.lit(0.0))).alias("term"),
             F.coalesce("n", F.lit(0)).alias("n"))
         gain = pairs.select(F.expr(PAIR_KEY).alias("key"), "word", "n", ((F.col("n") - _discount(off)) / freed_before).alias("gain"))
-        double = gain.join(alone, "word").select("key", F.log1p(F.col("gain") / F.col("alone")).alias("term"), "n")
-        single.unionByName(double).write.parquet(path)
+        single.write.parquet(path)
+        for shard in range(SHARDS):
+            own = F.pmod("word", F.lit(SHARDS)) == shard
+            (gain.filter(own).join(alone.filter(own), "word").select("key", F.log1p(F.col("gain") / F.col("alone")).alias("term"), "n")
+             .write.mode("append").parquet(path))
     return math.log(unknown)
 
 
-def _known_bits(terms: DataFrame) -> np.ndarray:
+class Bits:
+    """An array of mostly zero bits, which travels compressed."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.words = words
+
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.words.tobytes(), 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.words = np.frombuffer(zlib.decompress(state), np.int64)
+
+
+def _known_bits(terms: DataFrame) -> Bits:
     """A bit for the first 22 and last 6 bits of each key that has a term: what has no bit has no term."""
     rows = (terms.groupBy(F.shiftrightunsigned("key", 42).cast("int").alias("slot"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow())
     known = np.zeros(1 << 22, np.int64)
     known[rows["slot"].to_numpy()] = rows["bits"].to_numpy()
-    return known
+    return Bits(known)
 
 
 def perplexity(docs: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
@@ -150,13 +180,30 @@ def perplexity(docs: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
     Each task adds up the common terms itself, and leaves out most words and pairs without a term, as they
     add nothing.  The others are joined with the terms by hash.  Rows with the same doc_id count as one text.
     """
-    common = terms.orderBy(F.desc("n"), "key").limit(COMMON).select("key", "term").orderBy("key").toArrow()
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "log-probabilities")
+    common = terms.orderBy(F.desc("n"), "key").limit(COMMON).toArrow().sort_by("key")
+    least = min(common["n"].to_pylist(), default=math.inf)  # so often at most do the others occur
     # Broadcast, so that a Python process holds them once for all its tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((common["key"].to_numpy(), common["term"].to_numpy(), _known_bits(terms)))
+    shared = spark.sparkContext.broadcast((common["key"].to_numpy(), common["term"].to_numpy(), _known_bits(terms)))
+    asked = docs.filter("doc_id is not null").select("doc_id", "text")
+    for shard in range(SHARDS):
+        looked = asked.mapInArrow(_look_up(shared, shard), "doc_id long, key long, n long, words long, sum double")
+        rare = terms.filter((F.pmod("key", F.lit(SHARDS)) == shard) & (F.col("n") <= least)).select("key", "term")
+        (looked.join(rare, "key", "left").filter("words > 0 or sum <> 0 or term is not null").groupBy("doc_id")
+         .agg(F.sum("words").alias("words"), F.sum(F.col("sum") + F.col("n") * F.coalesce("term", F.lit(0.0))).alias("sum"))
+         .write.mode("append").parquet(path))
+    shared.destroy()
+    return (spark.read.parquet(path).groupBy("doc_id").agg(F.sum("words").alias("words"), F.sum("sum").alias("sum"))
+            .select("doc_id", "words", F.exp(-(F.col("sum") / F.col("words") + unknown)).alias("perplexity")))
+
+
+def _look_up(shared: Broadcast, shard: int):
+    """For each document its words and pairs of one shard that may have a rare term, and the sum of the common ones."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held, size = quality_hasher(), [], 0
-        common_keys, common_terms, known = shared.value
+        common_keys, common_terms, bits = shared.value
+        known = bits.words
 
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], ["doc_id", "key", "n", "words", "sum"])
@@ -166,17 +213,18 @@ def perplexity(docs: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
                 words = word_sequence(hasher, text.as_py())
                 if len(words) == 2:
                     continue
-                keys, n = np.unique(np.concatenate([words, pair_keys(words)]).view(np.int64), return_counts=True)
+                keys = np.concatenate([words, pair_keys(words)]).view(np.int64)
+                keys, n = np.unique(keys[keys % SHARDS == shard], return_counts=True)
                 at = np.searchsorted(common_keys, keys, "right") - 1  # -1 is the last one, which is larger
                 found = common_keys[at] == keys if len(common_keys) else np.zeros(len(keys), np.bool_)
                 rest = ~found & (known[keys.view(np.uint64) >> np.uint64(42)] >> (keys & 63) & 1 > 0)
                 count = int(rest.sum()) + 1  # the first row has the sum so far, under a key that spreads such rows
+                spread = (words[1] ^ words[-2]).view(np.int64) ^ np.int64(doc_id)
                 own = np.zeros(count)
                 own[0] = (common_terms[at[found]] * n[found]).sum()
                 length = np.zeros(count, np.int64)
-                length[0] = len(words) - 1
-                held.append((np.full(count, doc_id, np.int64), np.append(keys[0] ^ keys[-1] ^ doc_id, keys[rest]),
-                             np.append(0, n[rest]), length, own))
+                length[0] = len(words) - 1 if shard == 0 else 0
+                held.append((np.full(count, doc_id, np.int64), np.append(spread, keys[rest]), np.append(0, n[rest]), length, own))
                 size += count
                 if size > 100_000:
                     yield rows()
@@ -184,10 +232,7 @@ def perplexity(docs: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
         if held:
             yield rows()
 
-    looked = docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(look_up, "doc_id long, key long, n long, words long, sum double")
-    return (looked.join(terms.select("key", "term"), "key", "left").filter("words > 0 or term is not null")
-            .groupBy("doc_id").agg(F.sum("words").alias("words"), F.sum(F.col("sum") + F.col("n") * F.coalesce("term", F.lit(0.0))).alias("sum"))
-            .select("doc_id", "words", F.exp(-(F.col("sum") / F.col("words") + unknown)).alias("perplexity")))
+    return look_up
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.998, slack: float = 1.1, least: int = 50,
@@ -198,9 +243,10 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     model learns from three quarters of the trusted documents.  The others show what good text it
     has not seen looks like: a threshold is ``slack`` times the perplexity that ``quantile`` of them stay under.
     Each language has one for texts of 1 to 9 words, of 10 to 99 and so on, as short texts vary more; those with
-    fewer than ``least`` documents to go by take the highest of all.  Null is a language of its own.  Documents up to the threshold are accepted.  Texts without words, and rows without a
-    doc_id, have no perplexity and are not accepted.  Without any trusted document all other texts are.  Rows
-    with the same doc_id are judged as one text.  The number of languages must be small.
+    fewer than ``least`` documents to go by take the highest of all.  Null is a language of its own.
+    Documents up to the threshold are accepted.  Texts without words, and rows without a doc_id, have no
+    perplexity and are not accepted.  Without any trusted document all other texts are.  Rows with the
+    same doc_id are judged as one text.  The number of languages must be small.
 
     With ``labels`` (doc_id, toxic), documents that are toxic by their words are not accepted either.
     """
