@@ -2,10 +2,9 @@
 
 A text becomes the set of its runs of words, and the set a signature: for each of many hash
 functions, the low bits of the smallest value in the set.  Two sets differ in about as many places of
-the signature as their similarity says.  An index finds all pairs that differ in few places: some
-places are split into chunks, and with few enough differences in all, one chunk has at most one, so
-each chunk is looked up without each of its places in turn.  Pairs whose signatures are close are
-then compared on their full sets, where those sets meet, and only links are passed on.
+the signature as their similarity says.  An index finds all pairs that differ in few places: the
+signature is split into one chunk more than places may differ, so at least one chunk agrees in full,
+and each chunk is looked up.  Pairs whose signatures are close are then compared on their full sets, where those sets meet, and only links are passed on.
 """
 
 from __future__ import annotations
@@ -18,25 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import prepare, run_dir
+from ..session import passing_dir, prepare, run_dir
 from .components import components
 from .corpus import WordHasher, mixed, read_corpus, row_key, shingles
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
-PLACES = 256
-#: Places in a chunk of the index.
-CHUNK = 5
+PLACES = 128
 #: Documents with the same key are compared in blocks of so many.
 BLOCK = 1024
 _FACTORS = mixed(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def _chunks(similarity: float) -> int:
-    """So many chunks that a pair of the given similarity is missed less than once in 5,000 times."""
-    found = similarity**CHUNK + CHUNK * (1 - similarity) * similarity ** (CHUNK - 1)
-    return math.ceil(math.log(2e-4) / math.log(1 - found))
-
-
 def _most_differences(similarity: float) -> int:
     """Differing places that a pair of the given similarity stays under but for a few in 100,000 times."""
     return math.ceil(PLACES * (1 - similarity) + 4.2 * math.sqrt(PLACES * similarity * (1 - similarity)))
@@ -62,18 +53,13 @@ def unpack_places(packed: list[bytes]) -> np.ndarray:
     return np.stack([both & 15, both >> 4], 2).reshape(len(packed), PLACES)
 
 
-def index_keys(sign: np.ndarray, chunks: int) -> np.ndarray:
-    """A key for each chunk and each place in it that may differ."""
-    places = sign[: chunks * CHUNK].reshape(chunks, CHUNK) & np.uint64(0xFFFF)
-    keys = np.zeros((chunks, CHUNK), np.uint64)
-    for left_out in range(CHUNK):
-        for place in range(CHUNK):
-            if place != left_out:
-                keys[:, left_out] = keys[:, left_out] << np.uint64(16) | places[:, place]
-    return mixed(keys.ravel() ^ mixed(np.arange(chunks * CHUNK, dtype=np.uint64)))
+def index_keys(sign: np.ndarray, most: int) -> np.ndarray:
+    """A key for each of ``most`` + 1 chunks: signatures that differ in no more than ``most`` places share one at least."""
+    starts = np.arange(most + 1) * PLACES // (most + 1)
+    return mixed(np.add.reduceat(sign * _FACTORS, starts) ^ _FACTORS[starts])
 
 
-def _sign(words: int, chunks: int):
+def _sign(words: int, most: int):
     """A column function from a text to its set's size, digest, index keys and signature."""
     kind = pa.struct([("n", pa.int64()), ("digest", pa.binary()), ("keys", pa.list_(pa.int64())), ("sign", pa.binary())])
 
@@ -84,7 +70,7 @@ def _sign(words: int, chunks: int):
             if len(values):
                 places = signature(values)
                 digest = np.array([np.bitwise_xor.reduce(mixed(values)), np.add.reduce(mixed(values ^ _FACTORS[0]))]).tobytes()
-                rows.append((len(values), digest, index_keys(places, chunks).view(np.int64), pack_places(places)))
+                rows.append((len(values), digest, index_keys(places, most).view(np.int64), pack_places(places)))
             else:
                 rows.append((0, None, None, None))
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kind)] if rows else
@@ -111,7 +97,7 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _close_pairs(chunks: int, most: int):
+def _close_pairs(most: int):
     """For documents that share a key: each one's later partners with a close signature.
 
     Documents may share several keys; a pair counts only at the first that it shares.
@@ -192,8 +178,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def group_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """As ``near_duplicates``, with the ``row_key`` of each row's doc_id and text."""
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "near-duplicates")
-    chunks = _chunks(percent / 100)
-    (docs.select("doc_id", row_key(), _sign(words, chunks)(F.col("text").cast("binary")).alias("s"))
+    most = _most_differences(percent / 100)
+    (docs.select("doc_id", row_key(), _sign(words, most)(F.col("text").cast("binary")).alias("s"))
      .select(F.monotonically_increasing_id().alias("row"), "doc_id", "row_key", "s.*").write.parquet(f"{path}/signatures"))
     signed = spark.read.parquet(f"{path}/signatures")
     # One row stands for all with an equal set.  The classes are numbered in the order of these rows' ids.
@@ -211,32 +197,34 @@ def group_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("node", "at", "block", (F.col("block") == F.col("other")).alias("whole"),
                      F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
-    (cells.join(distinct, "node").repartition("cell").sortWithinPartitions("cell")
-     .mapInArrow(_close_pairs(chunks, _most_differences(percent / 100)), "cell long, node long, partners array<long>")
-     .write.parquet(f"{path}/close"))
-    close = spark.read.parquet(f"{path}/close")
-
-    # As a table, Spark knows how small it is.
-    (classes.join(close.select("node").distinct(), "node", "left_semi").select("node", "first", F.col("first_key").alias("row_key"))
-     .write.parquet(f"{path}/compared"))
-    compared = spark.read.parquet(f"{path}/compared")
-    compared.select(F.coalesce("first", "row_key").alias("id")).distinct().write.parquet(f"{path}/ids")
-
-    def values(texts: pa.Array) -> pa.Array:
-        hasher = WordHasher(WHITE_SPACE)
-        return pa.array([shingles(hasher.hashes(t.as_buffer().to_pybytes()), words).tobytes() for t in texts], pa.binary())
-
-    # Ids take less room than row keys, so most texts are left out by id.  A repeated row has its text read once.
-    texts = (docs.filter("text is not null").select("doc_id", row_key(), "text")
-             .join(spark.read.parquet(f"{path}/ids"), F.coalesce("doc_id", "row_key") == F.col("id"), "left_semi")
-             .select("row_key", "text").join(compared.select("node", "row_key"), "row_key"))
-    if not signed.join(compared, "row_key", "left_semi").groupBy("row_key").count().filter("count > 1").isEmpty():
-        texts = texts.groupBy("node").agg(F.first("text").alias("text"))
-    sets = texts.select("node", F.arrow_udf(values, "binary")(F.col("text").cast("binary")).alias("values"))
-    links = (close.join(sets, "node").repartition("cell").sortWithinPartitions("cell")
-             .mapInArrow(_confirm(percent), "a long, b long"))
+    with passing_dir(spark, "close-pairs") as passing:
+        (cells.join(distinct, "node").repartition("cell").sortWithinPartitions("cell")
+         .mapInArrow(_close_pairs(most), "cell long, node long, partners array<long>")
+         .write.parquet(f"{passing}/close"))
+        close = spark.read.parquet(f"{passing}/close")
+
+        # As a table, Spark knows how small it is.
+        (classes.join(close.select("node").distinct(), "node", "left_semi").select("node", "first", F.col("first_key").alias("row_key"))
+         .write.parquet(f"{passing}/compared"))
+        compared = spark.read.parquet(f"{passing}/compared")
+        compared.select(F.coalesce("first", "row_key").alias("id")).distinct().write.parquet(f"{passing}/ids")
+
+        def values(texts: pa.Array) -> pa.Array:
+            hasher = WordHasher(WHITE_SPACE)
+            return pa.array([shingles(hasher.hashes(t.as_buffer().to_pybytes()), words).tobytes() for t in texts], pa.binary())
+
+        # Ids take less room than row keys, so most texts are left out by id.  A repeated row has its text read once.
+        texts = (docs.filter("text is not null").select("doc_id", row_key(), "text")
+                 .join(spark.read.parquet(f"{passing}/ids"), F.coalesce("doc_id", "row_key") == F.col("id"), "left_semi")
+                 .select("row_key", "text").join(compared.select("node", "row_key"), "row_key"))
+        if not signed.join(compared, "row_key", "left_semi").groupBy("row_key").count().filter("count > 1").isEmpty():
+            texts = texts.groupBy("node").agg(F.first("text").alias("text"))
+        sets = texts.select("node", F.arrow_udf(values, "binary")(F.col("text").cast("binary")).alias("values"))
+        links = (close.join(sets, "node").repartition("cell").sortWithinPartitions("cell")
+                 .mapInArrow(_confirm(percent), "a long, b long"))
+        joined = components(links)
     tops = classes.select(F.col("node").alias("component"), F.col("first").alias("top"), F.col("first_row").alias("top_row"))
-    joined = components(links).join(tops, "component").select("node", "top", "top_row")
+    joined = joined.join(tops, "component").select("node", "top", "top_row")
     owners = classes.join(joined, "node", "left").select(
         "digest", F.when(F.col("top_row").isNull(), F.col("first")).otherwise(F.col("top")).alias("component_id"),
         F.coalesce("top_row", "first_row").alias("kept_row"))

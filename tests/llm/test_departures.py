@@ -1,9 +1,10 @@
-"""Special tokens in texts, quotes in tags, languages that differ in case, and clashing column names."""
+"""Special tokens in texts, quotes in tags, languages that differ in case, clashing column names, and close signatures."""
 
 from __future__ import annotations
 
 import corpus_pipeline
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from sheetseries.llm import language, near_duplicates, page_blocks, tokens
@@ -44,3 +45,24 @@ def test_near_duplicate_stage_with_clashing_names(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, key string, row_key string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_index_finds_every_pair_of_close_signatures(similarity):
+    most, rng = near_duplicates._most_differences(similarity), np.random.default_rng(7)
+    missed = 0
+    for _ in range(40_000):
+        one, other = rng.integers(0, 1 << 63, (2, near_duplicates.PLACES), np.uint64)
+        other = np.where(rng.random(near_duplicates.PLACES) < similarity, one, other)
+        shared = (near_duplicates.index_keys(one, most) == near_duplicates.index_keys(other, most)).any()
+        assert shared or (one != other).sum() > most
+        missed += not shared
+    assert missed <= 4
+
+
+def test_evenly_spread_differences_leave_a_chunk():
+    one = np.random.default_rng(2).integers(0, 1 << 63, near_duplicates.PLACES, np.uint64)
+    for most in (1, 37, 45, 100):
+        other = one.copy()
+        other[np.arange(most) * near_duplicates.PLACES // (most + 1)] += np.uint64(1)
+        assert (near_duplicates.index_keys(one, most) == near_duplicates.index_keys(other, most)).sum() == 1
