@@ -134,6 +134,11 @@ def plan_sequences(histogram: dict[int, int], size: int, groups: int = 200, larg
     return plan
 
 
+def shortest_plan(histogram: dict[int, int], size: int) -> Plan:
+    """The plan with the fewest sequences among those that count lengths from 0.4, 0.48 or 0.5 of a sequence on as large."""
+    return min((plan_sequences(histogram, size, large=large) for large in (0.4, 0.48, 0.5)), key=lambda plan: plan.sequences)
+
+
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame:
     """Encode each document once, cut it, and number the pieces of each length within the task."""
     vocabulary, _ = load_vocabulary(tokenizer)
@@ -176,7 +181,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: in
     pieces = spark.read.schema(PIECE_SCHEMA).parquet(path)
     by_part = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     histogram = {r.length: r.n for r in by_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    plan = plan_sequences(histogram, size)
+    plan = shortest_plan(histogram, size)
     slots = np.array(sorted(plan.slots), np.int64).reshape(-1, 5)
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = by_part.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))

@@ -83,6 +83,15 @@ def test_grouped_plan_places_every_piece_once():
         assert placed == histogram and filled.max() <= 256
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_grouped_plan_needs_no_more_sequences_than_best_fit(seed):
+    lengths = np.clip(np.random.default_rng(seed).lognormal(6.2, 0.9, 10_000).astype(int), 1, 2048)
+    histogram = {int(k): int(v) for k, v in zip(*np.unique(lengths, return_counts=True))}
+    plain = packing.Plan(histogram, 2048)
+    plain.best_fit()
+    assert packing.shortest_plan(histogram, 2048).sequences <= plain.sequences
+
+
 def test_url_rules(spark):
     urls = [None, "", "no scheme", "http://A.NET/x", "http://net/", "http://a.network/x", "https://b.example.net/en/p?q", "http://example.net/de",
             "http://x.com/a.net/b", "http://w.example.com/de/#t", "http://a.org/fr/", "http://a.org/FR/", "http://a.net", "ftp://h?://z.net/"]
