@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .. import session
 from ..schemas import KEY, READING_COLUMNS
 from . import store
-from .joins import join_null_safe
+from .joins import join_null_safe, sorted_if_many
 
 #: A label cell that was empty once became this parameter.
 EMPTY_LABEL = "nan"
@@ -26,7 +26,7 @@ def reading_revisions(stored: DataFrame, offered: DataFrame) -> DataFrame:
     cell = F.struct("col_idx", "row_idx", "value", "message_id", "received_utc")
     writes = offered.groupBy("file_order", "file_id", *KEY).agg(F.max(cell).alias("w")).select(
         *KEY, "file_order", "file_id", "w.value", "w.message_id", "w.received_utc")
-    writes = session.saved(writes, "writes")
+    writes = sorted_if_many(session.saved(writes, "writes"))
     first = join_null_safe(stored.select(*KEY, "value"), writes.select(*KEY).distinct(), KEY, "left_semi")
     steps = writes.withColumn("is_file", F.lit(True)).unionByName(first.withColumn("is_file", F.lit(False)), allowMissingColumns=True)
     by_key = Window.partitionBy(*KEY).orderBy("is_file", "file_order", "file_id")

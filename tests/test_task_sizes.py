@@ -2,13 +2,40 @@
 
 from __future__ import annotations
 
-from sheetseries.operators import reshape
-from sheetseries.schemas import CELLS
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from sheetseries.operators import corrections, joins, reshape
+from sheetseries.schemas import CELLS, READINGS
 from sheetseries.sources import workbooks
 
+AT = dt.datetime(2026, 3, 1, 9, 30)
+
 
 def test_more_cells_are_reshaped_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(workbooks, "_TASK_CELLS", 10)
     rows = [(f, 0, "s", r, c, "1", "number", None) for f in range(20) for r in range(3) for c in range(2)]
     pruned = reshape.prune_empty(spark.createDataFrame(rows, CELLS))
     assert pruned.rdd.getNumPartitions() == 13 and pruned.count() == 120
+
+
+@pytest.fixture()
+def readings(spark):
+    rows = [("c", None, "W", "p", AT + dt.timedelta(hours=h), float(h), "m", AT, "s") for h in range(4)]
+    return spark.createDataFrame(rows, READINGS)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_revisions_send_no_large_table_to_all_executors(readings, monkeypatch):
+    cell = {c: F.lit(1) for c in ("file_id", "file_order", "col_idx", "row_idx")}
+    offered = readings.where("value > 1").withColumn("value", F.col("value") + 1).withColumns(cell)
+    assert "BroadcastHashJoin" in _plan(corrections.reading_revisions(readings, offered))
+    monkeypatch.setattr(joins, "_MOST_SENT", 1)
+    changes = corrections.reading_revisions(readings, offered)
+    assert "BroadcastHashJoin" not in _plan(changes)
+    assert sorted((r.old_value, r.new_value) for r in changes.collect()) == [(2.0, 3.0), (3.0, 4.0)]
