@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sheetseries.operators import corrections, joins, reshape
+from sheetseries.operators import corrections, joins, reshape, store
 from sheetseries.schemas import CELLS, READINGS
 from sheetseries.sources import workbooks
 
@@ -39,3 +39,13 @@ def test_revisions_send_no_large_table_to_all_executors(readings, monkeypatch):
     changes = corrections.reading_revisions(readings, offered)
     assert "BroadcastHashJoin" not in _plan(changes)
     assert sorted((r.old_value, r.new_value) for r in changes.collect()) == [(2.0, 3.0), (3.0, 4.0)]
+
+
+def test_readings_with_many_changes_are_read_without_sending_them_whole(spark, readings, scratch, monkeypatch):
+    store.write_readings(readings, f"{scratch}/readings")
+    changed = readings.where("value > 1").withColumn("value", F.col("value") + 1).withColumn("k", F.lit(1))
+    monkeypatch.setattr(joins, "_MOST_SENT", 1)
+    assert store.upsert_readings(spark, f"{scratch}/readings", changed, ["k"]) == ["2026-03"]
+    merged = store.read_readings(spark, f"{scratch}/readings")
+    assert "BroadcastHashJoin" not in _plan(merged)
+    assert sorted(r.value for r in merged.collect()) == [0.0, 1.0, 3.0, 4.0]
