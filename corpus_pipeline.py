@@ -19,7 +19,7 @@ from sheetseries.llm.near_duplicates import group_rows
 from sheetseries.llm.packing import pack_documents
 from sheetseries.llm.quality import judge_quality, trusted_documents
 from sheetseries.llm.tokens import default_tokenizer
-from sheetseries.session import prepare, run_dir
+from sheetseries.session import prepare, run_dir, saved
 
 
 def _carried(docs: DataFrame) -> DataFrame:
@@ -41,6 +41,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     # Judged by row key, so that documents without an id, or with that of another, are judged by their own text.
     keyed = docs.select(row_key().alias("doc_id"), "text", "lang")
     labels = docs.select("doc_id", row_key()).join(labels, "doc_id").select(F.col("row_key").alias("doc_id"), "quality", "toxic")
+    labels = saved(labels, "labels")  # read several times; making it reads all texts
     judged = judge_quality(keyed, trusted_documents(labels), labels=labels)
     return _without(docs, judged.filter("not accepted").withColumnRenamed("doc_id", "row_key"), "rejected")
 

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import passing_dir
 from ..sources.tables import table_path
 
+#: Steps that shuffle much for each document take the documents in so many parts, so that shuffle files hold one part at a time.
+PARTS = 4
+
 #: Odd multiplier of the positional hash; its powers are invertible modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -23,6 +30,25 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
+def in_part(part: int) -> Column:
+    """Whether a document belongs to one of the ``PARTS`` parts, by a hash of its id that no shuffle uses."""
+    return F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(PARTS)) == part
+
+
+@contextmanager
+def texts_of(docs: DataFrame, chosen: DataFrame) -> Iterator[DataFrame]:
+    """The texts of those ``docs`` (doc_id, text) that are in ``chosen``, with its other columns; a table until the ``with`` block ends.
+
+    Each doc_id may occur once in ``chosen``.  It is merged at every size: it grows with the corpus, so it is never sent to all tasks.
+    """
+    spark = docs.sparkSession
+    with passing_dir(spark, "texts") as path:
+        for part in range(PARTS):
+            own = docs.select("doc_id", "text").filter(in_part(part))
+            own.join(chosen.filter(in_part(part)).hint("merge"), "doc_id").drop("doc_id").write.mode("append").parquet(path)
+        yield spark.read.parquet(path)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that any of their bits can serve as a hash."""
     x = x ^ (x >> np.uint64(31))

@@ -5,8 +5,9 @@ discounts, whose counts stay in Spark tables at every step.  The log probability
 with one term for each of its words and word pairs, so the finished model is a table of terms by
 hash, and a join with the words and pairs of all documents gives every document's perplexity.
 
-Counting, finishing and joining each go shard by shard, so that only one shard's rows fill shuffle
-files at a time.
+Words and pairs are counted shard by shard, and documents looked up part by part, so that only one
+shard's or part's rows fill shuffle files at a time.  The terms lie in buckets by their hash, so no part
+shuffles them again.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import passing_dir, prepare, run_dir
-from .corpus import WordHasher, read_corpus
+from ..session import passing_dir, passing_table, prepare, run_dir
+from .corpus import PARTS, WordHasher, in_part, read_corpus, texts_of
 from .toxicity import toxic_documents
 
 #: Words are runs of letters and digits, and of all characters beyond ASCII.  Runs of ASCII marks count as words too, and case
@@ -31,9 +32,9 @@ from .toxicity import toxic_documents
 SEPARATORS = bytes([*range(33), 127])
 MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 _LETTER = re.compile(rb"[0-9A-Za-z\x80-\xff]")
-#: The terms of so many most common words and pairs go to every task, so that no join meets a hot key.
+#: The terms of the most common words and pairs, so many at most, go to every task, so that no join meets a hot key.
 COMMON = 1 << 20
-#: Words and pairs are dealt into so many shards by their hash.
+#: Words and pairs are dealt into so many shards by their hash when they are counted.
 SHARDS = 3
 START, END = np.uint64(1), np.uint64(2)
 
@@ -112,20 +113,31 @@ def train(docs: DataFrame) -> tuple[DataFrame, float]:
     A text's log probability is that of as many unknown words as it has, its end counted as one, plus the
     terms (key, term, n) of all its words, pairs and marks that have one.
     """
-    path = run_dir(docs.sparkSession, "word-model")
-    unknown = write_model(docs, path)
-    return docs.sparkSession.read.parquet(path), unknown
-
-
-def write_model(docs: DataFrame, path: str) -> float:
-    """Write the terms of the model of ``docs`` to ``path``; returns the log probability of an unknown word."""
-    spark = docs.sparkSession
-    with passing_dir(spark, "word-pairs") as passing:
-        with passing_dir(spark, "trusted-texts") as texts:
-            docs.select("text").write.parquet(texts)
-            for shard in range(SHARDS):
-                count_pairs(spark.read.parquet(texts), shard).write.mode("append").parquet(f"{passing}/pairs")
-        pairs = spark.read.parquet(f"{passing}/pairs")
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "word-model")
+    with passing_dir(spark, "word-pairs") as pairs, passing_table(spark, "word_model") as table:
+        write_pairs(docs, pairs)
+        unknown = write_model(spark, pairs, path, table)
+    return spark.read.parquet(path), unknown
+
+
+def write_pairs(docs: DataFrame, path: str) -> None:
+    """Write the counts of all word pairs in ``docs`` to ``path``."""
+    for shard in range(SHARDS):
+        count_pairs(docs, shard).write.mode("append").parquet(path)
+
+
+def write_model(spark: SparkSession, counted: str, path: str, table: str) -> float:
+    """Write the terms of the model of the pairs in ``counted`` to ``path``; returns the log probability of an unknown word.
+
+    They lie in as many buckets by key as a shuffle has partitions, so joins by key read ``table`` without a shuffle.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def add(terms: DataFrame) -> None:
+        terms.repartition(buckets, "key").write.mode("append").option("path", path).bucketBy(buckets, "key").saveAsTable(table)
+
+    with passing_dir(spark, "word-counts") as passing:
+        pairs = spark.read.parquet(counted)
         # The different words seen before each.
         pairs.groupBy("word").agg(F.count("*").alias("n")).write.parquet(f"{passing}/words")
         words = spark.read.parquet(f"{passing}/words")
@@ -133,7 +145,7 @@ def write_model(docs: DataFrame, path: str) -> float:
         freed_before = off[0] * F.col("ones") + off[1] * F.col("twos") + off[2] * F.col("more")
         total, freed, known = words.agg(F.sum("n"), F.sum(less), F.count("*")).first()
         if not known:
-            spark.createDataFrame([], "key long, term double, n long").write.parquet(path)
+            add(spark.createDataFrame([], "key long, term double, n long"))
             return 0.0
         unknown = freed / total / (known + 1)
         alone = words.select("word", ((F.col("n") - less) / total + unknown).alias("alone"))
@@ -144,11 +156,10 @@ def write_model(docs: DataFrame, path: str) -> float:
             (F.coalesce(F.log(F.col("alone") / unknown), F.lit(0.0)) + F.coalesce(F.log("share"), F.lit(0.0))).alias("term"),
             F.coalesce("n", F.lit(0)).alias("n"))
         gain = pairs.select(F.expr(PAIR_KEY).alias("key"), "word", "n", ((F.col("n") - _discount(off)) / freed_before).alias("gain"))
-        single.write.parquet(path)
+        add(single)
         for shard in range(SHARDS):
             own = F.pmod("word", F.lit(SHARDS)) == shard
-            (gain.filter(own).join(alone.filter(own), "word").select("key", F.log1p(F.col("gain") / F.col("alone")).alias("term"), "n")
-             .write.mode("append").parquet(path))
+            add(gain.filter(own).join(alone.filter(own), "word").select("key", F.log1p(F.col("gain") / F.col("alone")).alias("term"), "n"))
     return math.log(unknown)
 
 
@@ -167,13 +178,22 @@ class Bits:
 
 def _known_bits(terms: DataFrame) -> Bits:
     """A bit for the first 22 and last 6 bits of each key that has a term: what has no bit has no term."""
-    rows = (terms.groupBy(F.shiftrightunsigned("key", 42).cast("int").alias("slot"))
-            .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow())
+    with passing_dir(terms.sparkSession, "known-bits") as path:  # written first, as only then the shuffle files go at once
+        (terms.groupBy(F.shiftrightunsigned("key", 42).cast("int").alias("slot"))
+         .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).write.parquet(path))
+        rows = terms.sparkSession.read.parquet(path).toArrow()
     known = np.zeros(1 << 22, np.int64)
     known[rows["slot"].to_numpy()] = rows["bits"].to_numpy()
     return Bits(known)
 
 
+def _most_of_rare(terms: DataFrame) -> int:
+    """The smallest count that at most ``COMMON`` terms exceed."""
+    above = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    counts = terms.groupBy("n").agg(F.count("*").alias("terms"))  # a row for each different count: few
+    return counts.select("n", F.coalesce(F.sum("terms").over(above), F.lit(0)).alias("above")).filter(F.col("above") <= COMMON).agg(F.min("n")).first()[0] or 0
+
+
 def perplexity(docs: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
     """The perplexity of every document (doc_id, text) that has words: (doc_id, words, perplexity).
 
@@ -181,24 +201,23 @@ def perplexity(docs: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
     add nothing.  The others are joined with the terms by hash.  Rows with the same doc_id count as one text.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "log-probabilities")
-    common = terms.orderBy(F.desc("n"), "key").limit(COMMON).toArrow().sort_by("key")
-    least = min(common["n"].to_pylist(), default=math.inf)  # so often at most do the others occur
+    least = _most_of_rare(terms)
+    common = terms.filter(F.col("n") > least).select("key", "term").toArrow().sort_by("key")
     # Broadcast, so that a Python process holds them once for all its tasks.
     shared = spark.sparkContext.broadcast((common["key"].to_numpy(), common["term"].to_numpy(), _known_bits(terms)))
     asked = docs.filter("doc_id is not null").select("doc_id", "text")
-    for shard in range(SHARDS):
-        looked = asked.mapInArrow(_look_up(shared, shard), "doc_id long, key long, n long, words long, sum double")
-        rare = terms.filter((F.pmod("key", F.lit(SHARDS)) == shard) & (F.col("n") <= least)).select("key", "term")
+    rare = terms.filter(F.col("n") <= least).select("key", "term")
+    for part in range(PARTS):
+        looked = asked.filter(in_part(part)).mapInArrow(_look_up(shared), "doc_id long, key long, n long, words long, sum double")
         (looked.join(rare, "key", "left").filter("words > 0 or sum <> 0 or term is not null").groupBy("doc_id")
          .agg(F.sum("words").alias("words"), F.sum(F.col("sum") + F.col("n") * F.coalesce("term", F.lit(0.0))).alias("sum"))
          .write.mode("append").parquet(path))
     shared.destroy()
-    return (spark.read.parquet(path).groupBy("doc_id").agg(F.sum("words").alias("words"), F.sum("sum").alias("sum"))
-            .select("doc_id", "words", F.exp(-(F.col("sum") / F.col("words") + unknown)).alias("perplexity")))
+    return spark.read.parquet(path).select("doc_id", "words", F.exp(-(F.col("sum") / F.col("words") + unknown)).alias("perplexity"))
 
 
-def _look_up(shared: Broadcast, shard: int):
-    """For each document its words and pairs of one shard that may have a rare term, and the sum of the common ones."""
+def _look_up(shared: Broadcast):
+    """For each document its words and pairs that may have a rare term, and the sum of the common ones."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held, size = quality_hasher(), [], 0
@@ -214,7 +233,7 @@ def _look_up(shared: Broadcast, shard: int):
                 if len(words) == 2:
                     continue
                 keys = np.concatenate([words, pair_keys(words)]).view(np.int64)
-                keys, n = np.unique(keys[keys % SHARDS == shard], return_counts=True)
+                keys, n = np.unique(keys, return_counts=True)
                 at = np.searchsorted(common_keys, keys, "right") - 1  # -1 is the last one, which is larger
                 found = common_keys[at] == keys if len(common_keys) else np.zeros(len(keys), np.bool_)
                 rest = ~found & (known[keys.view(np.uint64) >> np.uint64(42)] >> (keys & 63) & 1 > 0)
@@ -223,7 +242,7 @@ def _look_up(shared: Broadcast, shard: int):
                 own = np.zeros(count)
                 own[0] = (common_terms[at[found]] * n[found]).sum()
                 length = np.zeros(count, np.int64)
-                length[0] = len(words) - 1 if shard == 0 else 0
+                length[0] = len(words) - 1
                 held.append((np.full(count, doc_id, np.int64), np.append(spread, keys[rest]), np.append(0, n[rest]), length, own))
                 size += count
                 if size > 100_000:
@@ -252,11 +271,12 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "perplexity")
     trusted = trusted_ids.select("doc_id").distinct().withColumn("shown", F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0)
-    # Merged at every size: the ids grow with the corpus, so they are never sent to all tasks.
-    shown = docs.select("doc_id", "text").join(trusted.filter("shown").hint("merge"), "doc_id", "left_semi")
-    with passing_dir(spark, "word-model") as model:
-        unknown = write_model(shown, model)
-        perplexity(docs, spark.read.parquet(model), unknown).write.parquet(path)
+    with passing_dir(spark, "word-model") as model, passing_table(spark, "word_model") as table:
+        with passing_dir(spark, "word-pairs") as pairs:
+            with texts_of(docs, trusted.filter("shown")) as texts:
+                write_pairs(texts, pairs)
+            unknown = write_model(spark, pairs, model, table)
+        perplexity(docs, spark.table(table), unknown).write.parquet(path)
     judged = (docs.select("doc_id", "lang").join(spark.read.parquet(path), "doc_id", "left")
               .withColumn("digits", F.length(F.col("words").cast("string"))))
     limits = (judged.join(trusted.filter("not shown"), "doc_id", "left_semi").filter("perplexity is not null").groupBy("lang", "digits")

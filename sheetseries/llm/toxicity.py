@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from .corpus import WordHasher
+from .corpus import WordHasher, texts_of
 
 #: Words are runs of letters and digits, and of all characters beyond ASCII; A-Z count as a-z.
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -45,19 +45,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counts()
 
 
-def typical_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Words that are typical of toxic documents, by hash, with the evidence for each: (word, evidence).
+def typical_words(texts: DataFrame) -> DataFrame:
+    """Words of ``texts`` (text, toxic) that are typical of toxic documents, by hash, with the evidence for each: (word, evidence).
 
     The evidence is the log likelihood ratio of a word's share in toxic documents against that of any word.
     """
-    n = docs.select("doc_id").join(labels, "doc_id").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("others")).first()
+    n = texts.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("others")).first()
     if not n.toxic or not n.others:
-        return docs.sparkSession.createDataFrame([], "word long, evidence double")
+        return texts.sparkSession.createDataFrame([], "word long, evidence double")
     share = n.toxic / (n.toxic + n.others)
     own = F.col("toxic") / (F.col("toxic") + F.col("others"))
     evidence = F.col("toxic") * F.log(own / share) + F.when(F.col("others") > 0, F.col("others") * F.log((1 - own) / (1 - share))).otherwise(0.0)
-    return (docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic")
-            .mapInArrow(_count_words, "word long, toxic long, others long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others"))
+    return (texts.select("text", "toxic").mapInArrow(_count_words, "word long, toxic long, others long")
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others"))
             .filter((F.col("toxic") > 1) & (F.col("toxic") * n.others > TIMES * F.col("others") * n.toxic))
             .select("word", evidence.alias("evidence")).filter(F.col("evidence") > EVIDENCE))
 
@@ -73,7 +73,8 @@ def toxic_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.998)
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "toxicity")
     labels = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
               .withColumn("shown", F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0))
-    typical = typical_words(docs, labels.filter("shown").drop("shown")).orderBy("word").toArrow()
+    with texts_of(docs, labels.filter("shown").drop("shown")) as texts:
+        typical = typical_words(texts).orderBy("word").toArrow()
     words, evidence = typical["word"].to_numpy(), typical["evidence"].to_numpy()
 
     def score(texts: pa.Array) -> pa.Array:
