@@ -6,8 +6,11 @@ import tracemalloc
 
 import pyarrow as pa
 
+from sheetseries.functions import spreadsheet
 from sheetseries.sources import workbooks
 
+from .workbook import make_xlsx
+
 FILES = pa.schema([("file_id", pa.int64()), ("name", pa.string()), ("content", pa.binary())])
 
 
@@ -60,3 +63,10 @@ def test_memory_does_not_grow_with_the_cells():
             workbooks.decode_file = original
 
     assert peak(1_000_000) < 1.5 * peak(200_000)
+
+
+def test_small_and_large_sheets_give_the_same_cells(monkeypatch):
+    content = make_xlsx([("first", [["p", "03/01-0930"], [None, 2.5], [], ["x", True]]), ("empty", []), ("last", [["y"]])], shared=True)
+    small = list(spreadsheet.decode_file("a.xlsx", content))
+    monkeypatch.setattr(spreadsheet, "_SMALL_PART", 0)
+    assert small == list(spreadsheet.decode_file("a.xlsx", content)) and len(small) == 7
