@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import passing_dir, passing_table, prepare, run_dir
+from ..session import passing_dir, passing_table, prepare, run_dir, small_batches
 from .corpus import PARTS, WordHasher, in_part, read_corpus, texts_of
 from .toxicity import toxic_documents
 
@@ -122,8 +122,9 @@ def train(docs: DataFrame) -> tuple[DataFrame, float]:
 
 def write_pairs(docs: DataFrame, path: str) -> None:
     """Write the counts of all word pairs in ``docs`` to ``path``."""
-    for shard in range(SHARDS):
-        count_pairs(docs, shard).write.mode("append").parquet(path)
+    with small_batches(docs.sparkSession):
+        for shard in range(SHARDS):
+            count_pairs(docs, shard).write.mode("append").parquet(path)
 
 
 def write_model(spark: SparkSession, counted: str, path: str, table: str) -> float:
@@ -177,12 +178,16 @@ class Bits:
 
 
 def _known_bits(terms: DataFrame) -> Bits:
-    """A bit for the first 22 and last 6 bits of each key that has a term: what has no bit has no term."""
+    """A bit for the first and the last 6 bits of each key that has a term: what has no bit has no term.
+
+    As many first bits count, up to 22, as leave most bits zero, so that few terms take little memory in each task.
+    """
+    first = min(22, max(1, terms.count().bit_length()))
     with passing_dir(terms.sparkSession, "known-bits") as path:  # written first, as only then the shuffle files go at once
-        (terms.groupBy(F.shiftrightunsigned("key", 42).cast("int").alias("slot"))
+        (terms.groupBy(F.shiftrightunsigned("key", 64 - first).cast("int").alias("slot"))
          .agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).write.parquet(path))
         rows = terms.sparkSession.read.parquet(path).toArrow()
-    known = np.zeros(1 << 22, np.int64)
+    known = np.zeros(1 << first, np.int64)
     known[rows["slot"].to_numpy()] = rows["bits"].to_numpy()
     return Bits(known)
 
@@ -207,11 +212,12 @@ def perplexity(docs: DataFrame, terms: DataFrame, unknown: float) -> DataFrame:
     shared = spark.sparkContext.broadcast((common["key"].to_numpy(), common["term"].to_numpy(), _known_bits(terms)))
     asked = docs.filter("doc_id is not null").select("doc_id", "text")
     rare = terms.filter(F.col("n") <= least).select("key", "term")
-    for part in range(PARTS):
-        looked = asked.filter(in_part(part)).mapInArrow(_look_up(shared), "doc_id long, key long, n long, words long, sum double")
-        (looked.join(rare, "key", "left").filter("words > 0 or sum <> 0 or term is not null").groupBy("doc_id")
-         .agg(F.sum("words").alias("words"), F.sum(F.col("sum") + F.col("n") * F.coalesce("term", F.lit(0.0))).alias("sum"))
-         .write.mode("append").parquet(path))
+    with small_batches(spark):
+        for part in range(PARTS):
+            looked = asked.filter(in_part(part)).mapInArrow(_look_up(shared), "doc_id long, key long, n long, words long, sum double")
+            (looked.join(rare, "key", "left").filter("words > 0 or sum <> 0 or term is not null").groupBy("doc_id")
+             .agg(F.sum("words").alias("words"), F.sum(F.col("sum") + F.col("n") * F.coalesce("term", F.lit(0.0))).alias("sum"))
+             .write.mode("append").parquet(path))
     shared.destroy()
     return spark.read.parquet(path).select("doc_id", "words", F.exp(-(F.col("sum") / F.col("words") + unknown)).alias("perplexity"))
 
@@ -223,6 +229,7 @@ def _look_up(shared: Broadcast):
         hasher, held, size = quality_hasher(), [], 0
         common_keys, common_terms, bits = shared.value
         known = bits.words
+        unused = np.uint64(65 - len(known).bit_length())  # all but the first bits, which find the place
 
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], ["doc_id", "key", "n", "words", "sum"])
@@ -236,7 +243,7 @@ def _look_up(shared: Broadcast):
                 keys, n = np.unique(keys, return_counts=True)
                 at = np.searchsorted(common_keys, keys, "right") - 1  # -1 is the last one, which is larger
                 found = common_keys[at] == keys if len(common_keys) else np.zeros(len(keys), np.bool_)
-                rest = ~found & (known[keys.view(np.uint64) >> np.uint64(42)] >> (keys & 63) & 1 > 0)
+                rest = ~found & (known[keys.view(np.uint64) >> unused] >> (keys & 63) & 1 > 0)
                 count = int(rest.sum()) + 1  # the first row has the sum so far, under a key that spreads such rows
                 spread = (words[1] ^ words[-2]).view(np.int64) ^ np.int64(doc_id)
                 own = np.zeros(count)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import run_dir
+from ..session import run_dir, small_batches
 from .corpus import WordHasher, texts_of
 
 #: Words are runs of letters and digits, and of all characters beyond ASCII; A-Z count as a-z.
@@ -73,8 +73,18 @@ def toxic_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.998)
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "toxicity")
     labels = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
               .withColumn("shown", F.pmod(F.xxhash64("doc_id"), F.lit(4)) > 0))
-    with texts_of(docs, labels.filter("shown").drop("shown")) as texts:
+    with texts_of(docs, labels.filter("shown").drop("shown")) as texts, small_batches(spark):
         typical = typical_words(texts).orderBy("word").toArrow()
+    with small_batches(spark):
+        score_texts(docs, typical).groupBy("doc_id").agg(F.max("score").alias("score")).write.parquet(path)
+    scores = spark.read.parquet(path)
+    harmless = docs.select("doc_id").join(labels.filter("not shown and not toxic"), "doc_id", "left_semi").join(scores, "doc_id", "left")
+    limit = harmless.agg(F.percentile_approx(F.coalesce("score", F.lit(0.0)), quantile, 100_000)).first()[0] or 0.0
+    return scores.filter(F.col("score") > limit).select("doc_id")
+
+
+def score_texts(docs: DataFrame, typical: pa.Table) -> DataFrame:
+    """The evidence of the distinct ``typical`` words (word, evidence; by word) in those ``docs`` that hold any: (doc_id, score)."""
     words, evidence = typical["word"].to_numpy(), typical["evidence"].to_numpy()
 
     def score(texts: pa.Array) -> pa.Array:
@@ -85,9 +95,5 @@ def toxic_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.998)
             sums[k] = evidence[np.unique(at[words[at] == own])].sum()
         return pa.array(sums)
 
-    (docs.select("doc_id", F.arrow_udf(score, "double")("text").alias("score")).filter("score > 0")
-     .groupBy("doc_id").agg(F.max("score").alias("score")).write.parquet(path))
-    scores = spark.read.parquet(path)
-    harmless = docs.select("doc_id").join(labels.filter("not shown and not toxic"), "doc_id", "left_semi").join(scores, "doc_id", "left")
-    limit = harmless.agg(F.percentile_approx(F.coalesce("score", F.lit(0.0)), quantile, 100_000)).first()[0] or 0.0
-    return scores.filter(F.col("score") > limit).select("doc_id")
+    scored = F.arrow_udf(score, "double").asNondeterministic()  # so that the filter does not run it a second time, in more processes
+    return docs.select("doc_id", scored("text").alias("score")).filter("score > 0")
