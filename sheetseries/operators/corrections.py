Reading revisions: stored and written values meet in one shuffle (reading_revisions)

Symptom: reading_revisions shuffled 376 MB for 83 MB of input, most of it after the reports were decoded.
Evidence: stored readings and the keys of all writes were shuffled for a lookup, then both once more to put each key's values in order; rows of one mail were scattered, so its message id was sent with nearly every row.
Fix: with many writes, all stored values go straight into the ordering shuffle, dealt by report sheet and instant so that rows of a mail stay together; the number of rows gives the number of tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1676 -> 1411 s, shuffle 4.29 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.12 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 268 -> 570 MB; at 6 GB of input CPU 8406 -> 7218 s, shuffle 32.75 -> 17.11 GB, spill 3.60 -> 3.60 GB, read 7.53 -> 7.19 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 1484 -> 1146 s, shuffle 3.70 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.06 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 252 -> 503 MB.

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from .. import session
 from ..schemas import KEY, READING_COLUMNS
 from . import store
-from .joins import join_null_safe, sorted_if_many
+from .joins import are_few, join_null_safe
 
 #: A label cell that was empty once became this parameter.
 EMPTY_LABEL = "nan"
 #: A reading can't be this long after its report arrived, so its year was guessed wrong.
 DAYS_AHEAD = 183
+#: Values, stored or written, that one task puts in order.
+_TASK_STEPS = 100_000
 
 
 def reading_revisions(stored: DataFrame, offered: DataFrame) -> DataFrame:
@@ -26,9 +28,16 @@ def reading_revisions(stored: DataFrame, offered: DataFrame) -> DataFrame:
     cell = F.struct("col_idx", "row_idx", "value", "message_id", "received_utc")
     writes = offered.groupBy("file_order", "file_id", *KEY).agg(F.max(cell).alias("w")).select(
         *KEY, "file_order", "file_id", "w.value", "w.message_id", "w.received_utc")
-    writes = sorted_if_many(session.saved(writes, "writes"))
-    first = join_null_safe(stored.select(*KEY, "value"), writes.select(*KEY).distinct(), KEY, "left_semi")
+    writes = session.saved(writes, "writes")
+    first = stored.select(*KEY, "value")
+    few = are_few(writes)
+    if few:  # looking up the keys of many writes would cost as much as taking all stored values along
+        first = join_null_safe(first, writes.select(*KEY).distinct(), KEY, "left_semi")
     steps = writes.withColumn("is_file", F.lit(True)).unionByName(first.withColumn("is_file", F.lit(False)), allowMissingColumns=True)
+    # Readings of one report sheet and instant travel together, so what they share of their mail packs well.  As packed
+    # rows hide what sorting them takes, their number gives the number of tasks.
+    most = writes.count() + (writes if few else stored).count()
+    steps = steps.repartition(most // _TASK_STEPS + 1, "client", "region", "sheet_name", "ts_utc")
     by_key = Window.partitionBy(*KEY).orderBy("is_file", "file_order", "file_id")
     steps = steps.withColumn("old_value", F.lag("value").over(by_key))
     changes = steps.where(F.col("is_file") & ~F.col("value").eqNullSafe(F.col("old_value")))

@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 _MOST_SENT = 200_000
 
 
+def are_few(rows: DataFrame) -> bool:
+    """Whether ``rows`` of a stored table are few enough to be sent whole to every executor."""
+    return rows.count() <= _MOST_SENT
+
+
 def sorted_if_many(rows: DataFrame) -> DataFrame:
     """``rows`` of a stored table for the right side of a join: if there are many, they aren't sent whole to every executor.
 
     Spark decides that by the size of the files, which is a small part of what the rows take in memory.
     """
-    return rows.hint("merge") if rows.count() > _MOST_SENT else rows
+    return rows if are_few(rows) else rows.hint("merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
