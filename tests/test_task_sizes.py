@@ -74,3 +74,16 @@ def test_readings_with_many_changes_are_read_without_sending_them_whole(spark, r
     merged = store.read_readings(spark, f"{scratch}/readings")
     assert "BroadcastHashJoin" not in _plan(merged)
     assert sorted(r.value for r in merged.collect()) == [0.0, 1.0, 3.0, 4.0]
+
+
+def test_changes_are_shuffled_once_unless_later_ones_may_replace_them(spark, readings, scratch, monkeypatch):
+    path, one = f"{scratch}/readings", F.lit(1)
+    store.write_readings(readings, path)
+    monkeypatch.setattr(joins, "_MOST_SENT", 1)
+    store.upsert_readings(spark, path, readings.where("value > 1").withColumn("value", F.col("value") + 10).withColumn("k", one), ["k"])
+    merged = store.read_readings(spark, path)
+    assert _plan(merged).count("Exchange") == 2
+    assert sorted(r.value for r in merged.collect()) == [0.0, 1.0, 12.0, 13.0]
+    last = readings.where("value = 3")
+    store.upsert_readings(spark, path, last.withColumn("k", one), ["k"], readings.where("value in (0, 2)"))
+    assert sorted(r.value for r in store.read_readings(spark, path).collect()) == [1.0, 3.0]
