Daily statistics: many refreshed rows are not sent to every executor (stream_daily_stats)

Symptom: refreshing the stored statistics sent a table to all executors that grows with the readings a batch changes.
Evidence: on 83 MB of input, 297,547 refreshed rows took 117 MB as a broadcast in a local run, though their files are small.
Fix: more than 200,000 refreshed rows are joined by sorting; fewer are sent as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3195 -> 2499 s, shuffle 13.28 -> 8.54 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.23 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 570 -> 671 MB; at 6 GB of input CPU 15595 -> 14590 s, shuffle 100.31 -> 64.74 GB, spill 8.48 -> 7.39 GB, read 25.44 -> 16.38 GB, longest task 35 -> 42 s, peak JVM execution memory of a task 1611 -> 1611 MB; with hot keys, at 1 GB of input CPU 2777 -> 2257 s, shuffle 12.07 -> 7.91 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.12 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 621 -> 537 MB.

@@ -333,7 +333,8 @@ def refresh_stats_of_keys(spark: SparkSession, table_path: str, stats_path: str,
         return
     by = ["client", "region", "parameter", "date"]
     rows = of_series(store.read_readings(spark, table_path, months), touched.select(*by))
-    fresh = session.saved(daily_stats(rows).withColumn("stats_month", F.date_format("date", "yyyy-MM")), "fresh-stats")
+    fresh = daily_stats(rows).withColumn("stats_month", F.date_format("date", "yyyy-MM"))
+    fresh = sorted_if_many(session.saved(fresh, "fresh-stats"))
     old = join_null_safe(spark.read.parquet(stats_path).where(F.col("stats_month").isin(months)), touched, by, "left_semi")
     gone = join_null_safe(old, fresh, SERIES + ["date"], "left_anti").select(*SERIES, "date", "stats_month")
     store.replace_rows(spark, stats_path, fresh.unionByName(gone, allowMissingColumns=True), by, "stats_month", touched)

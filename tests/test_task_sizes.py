@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sheetseries import session
 from sheetseries.operators import corrections, joins, reshape, store
-from sheetseries.schemas import CELLS, READINGS
+from sheetseries.plans import ingest_jobs
+from sheetseries.schemas import CELLS, KEY, READINGS
 from sheetseries.sources import workbooks
 
 AT = dt.datetime(2026, 3, 1, 9, 30)
@@ -87,3 +89,17 @@ def test_changes_are_shuffled_once_unless_later_ones_may_replace_them(spark, rea
     last = readings.where("value = 3")
     store.upsert_readings(spark, path, last.withColumn("k", one), ["k"], readings.where("value in (0, 2)"))
     assert sorted(r.value for r in store.read_readings(spark, path).collect()) == [1.0, 3.0]
+
+
+def test_statistics_are_refreshed_without_sending_them_whole(spark, readings, scratch, monkeypatch):
+    path, stats, plans, cut = f"{scratch}/readings", f"{scratch}/stats", [], session.cut
+    april = readings.where("value = 0").withColumn("ts_utc", F.expr("ts_utc + interval 31 days"))
+    store.write_readings(readings.unionByName(april), path)
+    ingest_jobs.write_daily_stats(store.read_readings(spark, path), stats)
+    monkeypatch.setattr(joins, "_MOST_SENT", -1)  # even an empty table counts as large
+    monkeypatch.setattr(session, "cut", lambda df: plans.append(_plan(df)) or cut(df))
+    store.upsert_readings(spark, path, readings.limit(0).withColumn("k", F.lit(1)), ["k"], april)
+    for _ in range(2):  # the only date of April is left without readings
+        ingest_jobs.refresh_stats_of_keys(spark, path, stats, april.select(*KEY))
+        assert [str(r.date) for r in ingest_jobs.read_daily_stats(spark, stats).collect()] == ["2026-03-01"]
+    assert len(plans) == 2 and not any("BroadcastHashJoin" in plan for plan in plans)
